@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidframe.models.kernels import Loss, partial_sums
+from bidframe.models.kernels import Loss, margins, partial_sums
 from bidframe.session import cut_lineage
 
 COLLECT_LIMIT = 16_000_000
@@ -126,3 +126,26 @@ def descend(design: Design, losses: list[Loss], iters: int, step, reg=0.0, fit_i
         if on_iteration is not None:
             on_iteration(t, W.copy(), b.copy(), loss)
     return W, b
+
+
+def score(design: Design, W: np.ndarray, b: np.ndarray, names: list[str], keep: list[str]) -> DataFrame:
+    """``W·x + b`` per row for each model (columns ``names``), keeping ``keep`` columns.
+
+    Weights travel as a broadcast variable, never as plan literals.
+    """
+    W = np.asarray(W, dtype=float)
+    b = np.asarray(b, dtype=float)
+    sc = design.df.sparkSession.sparkContext
+    shared = sc.broadcast((W, b))
+    dense, width, has_values = design.dense, design.width, design.has_values
+    feats = ["x"] if dense else ["idx", *(["val"] if has_values else [])]
+    data = design.df.select(*dict.fromkeys([*keep, *feats]))
+    schema = data.select(*keep).schema
+    for name in names:
+        schema = schema.add(name, "double")
+
+    def run(batches):
+        Wl, bl = shared.value
+        yield from margins(batches, Wl, bl, dense, width, has_values, keep, names)
+
+    return data.mapInArrow(run, schema)

@@ -21,8 +21,11 @@ _LOG_SQRT_2PI = 0.5 * math.log(2 * math.pi)
 class Loss:
     """One model's loss.
 
-    kind: ``logistic`` (0/1 target), ``squared`` (``(z − y)²/2``),
+    kind: ``logistic`` (0/1 target), ``logloss`` (log loss with p clipped to
+    [1e-11, 1 − 1e-11], for evaluation only), ``squared`` (``(z − y)²/2``),
     ``censored`` (squared, but zero when ``censored`` and ``z > y``),
+    ``censored_abs`` (``|z − y|`` over rows that are not overshot censored rows;
+    the mean is over those rows only, for evaluation),
     ``tobit`` (won rows ``−log φ((y − z)/s)``, lost rows ``−log Φ((z − y)/s)``).
     ``target``: if set, the model's label is ``label == target`` (one-vs-rest).
     ``mask``: name of a 0/1 column; rows with 0 are left out of this model.
@@ -54,6 +57,13 @@ def row_loss(kind: str, z: np.ndarray, y: np.ndarray, flag: np.ndarray | None, s
         loss = np.logaddexp(0.0, -z) + (1.0 - y) * z
         p = 0.5 * (1.0 + np.tanh(0.5 * z))
         return loss, p - y
+    if kind == "logloss":
+        eps = 1e-11
+        p = np.clip(0.5 * (1.0 + np.tanh(0.5 * z)), eps, 1.0 - eps)
+        return -(y * np.log(p) + (1.0 - y) * np.log1p(-p)), np.zeros_like(z)
+    if kind == "sign_error":
+        pred = np.where(z > 0, 1.0, -1.0)
+        return (pred != y).astype(float), np.zeros_like(z)
     if kind == "squared":
         r = z - y
         return 0.5 * r * r, r
@@ -61,6 +71,10 @@ def row_loss(kind: str, z: np.ndarray, y: np.ndarray, flag: np.ndarray | None, s
         r = z - y
         r = np.where(flag.astype(bool) & (r > 0), 0.0, r)
         return 0.5 * r * r, r
+    if kind == "censored_abs":
+        r = z - y
+        used = ~(flag.astype(bool) & (r > 0))
+        return np.where(used, np.abs(r), 0.0), np.zeros_like(z), used.astype(float)
     if kind == "tobit":
         won = flag.astype(bool)
         t_won = (y - z) / sigma
@@ -113,13 +127,13 @@ def partial_sums(batches, W, b, losses, dense, width, has_values):
         for k, spec in enumerate(losses):
             yk = (y == spec.target).astype(float) if spec.target is not None else y
             flag = batch.column(spec.flag).to_numpy(zero_copy_only=False) if spec.flag else None
-            lk, dz = row_loss(spec.kind, Z[:, k], yk, flag, spec.sigma)
+            out = row_loss(spec.kind, Z[:, k], yk, flag, spec.sigma)
+            lk, dz = out[0], out[1]
+            used = out[2] if len(out) > 2 else np.ones(n)
             if spec.mask:
                 m = batch.column(spec.mask).to_numpy(zero_copy_only=False).astype(float)
-                lk, dz = lk * m, dz * m
-                cnt[k] += m.sum()
-            else:
-                cnt[k] += n
+                lk, dz, used = lk * m, dz * m, used * m
+            cnt[k] += used.sum()
             lsum[k] += lk.sum()
             gb[k] += dz.sum()
             if dense:
@@ -130,4 +144,24 @@ def partial_sums(batches, W, b, losses, dense, width, has_values):
 
 
 
+
+def margins(batches, W, b, dense, width, has_values, keep, names):
+    """Per-row ``W·x + b`` for every model, with the ``keep`` columns passed through."""
+    import pyarrow as pa
+
+    for batch in batches:
+        n, X, sp = _batch_arrays(batch, dense, width, has_values)
+        if dense:
+            Z = X @ W.T + b if n else np.zeros((0, len(b)))
+        else:
+            rows, idx, val = sp
+            Z = np.zeros((n, len(b)))
+            for k in range(len(b)):
+                Z[:, k] = np.bincount(rows, weights=val * W[k, idx], minlength=n) + b[k]
+        cols = {c: batch.column(c) for c in keep}
+        for k, name in enumerate(names):
+            cols[name] = pa.array(Z[:, k], type=pa.float64())
+        yield pa.RecordBatch.from_pydict(cols)
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
