@@ -55,7 +55,8 @@ def gradient_pass(design: Design, W: np.ndarray, b: np.ndarray, losses: list[Los
     K, d = W.shape
     spark = design.df.sparkSession
     sc = spark.sparkContext
-    shared = sc.broadcast((W, b, losses)) if W.size > 50_000 else None
+    # Small weights ride in the task closure; large ones (per task count) go out once per executor.
+    shared = sc.broadcast((W, b, losses)) if W.size * design.tasks > 2_000_000 else None
     local = None if shared is not None else (W, b, losses)
     dense, width, has_values = design.dense, design.width, design.has_values
     tasks = design.tasks

@@ -54,9 +54,17 @@ def rating_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.rmse_report(first, second, ["user_id", "item_id"])
 
 
+RATINGS_PER_BLOCK = 200_000
+
+
 def fit_als(train: DataFrame, rank: int = ALS_RANK, iters: int = ALS_ITERATIONS, reg: float = ALS_REG, seed: int = 11):
+    """Explicit ALS; at least one factor block per core, more as ratings grow (one per ~200k)."""
+    n = train.count()
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    blocks = int(min(max(cores, -(-n // RATINGS_PER_BLOCK)), 1000))
     als = ALS(rank=rank, maxIter=iters, regParam=reg, userCol="user_id", itemCol="item_id", ratingCol="rating",
-              coldStartStrategy="drop", seed=seed, checkpointInterval=10)
+              coldStartStrategy="drop", seed=seed, checkpointInterval=10, numUserBlocks=blocks,
+              numItemBlocks=blocks)
     return als.fit(train)
 
 

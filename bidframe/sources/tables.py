@@ -9,19 +9,39 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch scan of a table; Catalyst prunes columns and pushes filters."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Batch scan of a table; Catalyst prunes columns and pushes filters.
+
+    A table stored as one or a few row groups scans in a handful of tasks.
+    When the scan has fewer partitions than the cluster's default parallelism
+    (never the case for a large table), the rows are spread round-robin so
+    the CPU-heavy parsing that follows uses every core.  Filters and column
+    pruning still reach the scan below the repartition.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True, **options) -> DataFrame:
     """The same table as a file stream.
 
     The file source needs a directory or a glob, so the table path is given as
     a glob; new files landing beside it with the same prefix join the stream.
+    As for batch scans, when the files present at start give fewer partitions
+    than the default parallelism, micro-batches are spread round-robin.
     """
-    schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema)
+    pattern = f"{data_dir.rstrip('/')}/{name}*.parquet"
+    static = spark.read.parquet(pattern)
+    reader = spark.readStream.schema(static.schema)
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
+    stream = reader.parquet(pattern)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if static.rdd.getNumPartitions() < cores:
+            stream = stream.repartition(cores)
+    return stream

@@ -67,10 +67,11 @@ class KeyedTable:
                                                  self.key, self.order))
             else:
                 merged = incoming
-            merged.write.mode("overwrite").partitionBy("bucket").parquet(stage)
+            # One task per bucket: each bucket folder gets one file.
+            merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(stage)
             incoming.unpersist()
             self.staged.commit(batch_id, {"buckets": touched})
-        staged = self.spark.read.parquet(stage)
+        staged = self.spark.read.parquet(stage).repartition("bucket")
         staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket") \
             .parquet(self.table)
         self.ledger.commit(batch_id, {})
