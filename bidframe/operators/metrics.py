@@ -73,8 +73,10 @@ def pr_auc(df: DataFrame, label: str = "label", score: str = "score", group_by:
     counts = score_counts(df, label, score, g).withColumn("desc_score", -F.col("score"))
     cum = running_sums(counts, ["desc_score"], ["pos", "neg"], group_by=g, inclusive=True, prefix="tp_")
     cum = cum.withColumnRenamed("tp_pos", "tp").withColumnRenamed("tp_neg", "fp")
-    totals = counts.groupBy(*g).agg(F.sum("pos").alias("P"))
-    pts = cum.join(totals, g) if g else cum.crossJoin(F.broadcast(totals))
+    if g:
+        pts = cum.join(counts.groupBy(*g).agg(F.sum("pos").alias("P")), g)
+    else:
+        pts = cum.withColumn("P", F.lit(counts.agg(F.sum("pos")).first()[0]).cast("double"))
     pts = pts.where(F.col("P") > 0).select(
         *g, "desc_score", (F.col("tp") / F.col("P")).alias("recall"),
         (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),

@@ -114,16 +114,20 @@ def logistic_gd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Objective and AUC after every iteration, from one pass over rows × weight versions.
+    """Objective and AUC after every iteration, from one scoring pass over the rows.
 
-    The weight history (one row per iteration) is broadcast; its size is the
-    iteration count, not the data.
+    Each row is scored by every weight version at once (the versions travel
+    as one broadcast matrix of iterations × d) and then unstacked to
+    ``(iteration, z)`` rows, a per-row expansion bounded by the iteration count.
     """
-    data, hist = logistic_gd_history(spark, data_dir)
-    versions = spark.createDataFrame([(t + 1, [float(v) for v in w]) for t, w in enumerate(hist)],
-                                     "iteration int, w array<double>")
-    z = F.aggregate(F.zip_with("x", "w", lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-    scored = data.crossJoin(F.broadcast(versions)).select("iteration", "label", z.alias("z"))
+    design_df, hist = logistic_gd_history(spark, data_dir)
+    d = len(hist[0])
+    design = gd.Design(design_df, d, dense=True, tasks=design_df.rdd.getNumPartitions())
+    names = [f"z{t + 1}" for t in range(len(hist))]
+    wide = gd.score(design, np.array(hist), np.zeros(len(hist)), names, ["label"])
+    long = wide.select("label", F.explode(F.array(*[
+        F.struct(F.lit(t + 1).alias("iteration"), F.col(n).alias("z")) for t, n in enumerate(names)])).alias("s"))
+    scored = long.select(F.col("s.iteration").alias("iteration"), "label", F.col("s.z").alias("z"))
     loss = scored.groupBy("iteration").agg(
         F.avg(log1p_exp(-F.col("z")) + (F.lit(1.0) - F.col("label")) * F.col("z")).alias("loss"))
     auc = M.roc_auc(scored.withColumn("score", F.col("z")), "label", "score", group_by=["iteration"])
