@@ -1,33 +1,36 @@
-"""Batch gradient passes for many models over one cached design table.
-
-A *design* is a DataFrame with a ``label`` column and either a dense
-``x array<double>`` column or sparse ``idx array<int>`` / ``val array<double>``
-columns (``val`` may be absent for binary features), plus any extra columns a
-loss needs.  ``gradient_pass`` evaluates K models at once: every task turns
-its Arrow batches into NumPy arrays, computes the per-row loss derivative and
-accumulates ``Xᵀ·dz``; only the per-task partial sums leave the executors.
-
-The partials are collected directly while ``tasks × K × d`` stays under
-``COLLECT_LIMIT`` doubles; beyond that each task emits its non-zero entries
-and Spark sums them with a grouped aggregate, so the driver receives exactly
-K × d numbers whatever the data size.
+"""Batch gradient passes for many models over one cached design.
+
+A *design* is built from a DataFrame with a ``label`` column and either a
+dense ``x array<double>`` column or sparse ``idx array<int>`` /
+``val array<double>`` columns (``val`` may be absent for binary features),
+plus any 0/1 or flag columns a loss needs.  It is checkpointed once and
+turned into an RDD of NumPy blocks (one per Arrow batch), cached for the many
+passes of a solver.
+
+``gradient_pass`` evaluates K models at once: every task computes per-row
+loss derivatives on its blocks and accumulates ``Xᵀ·dz``; the partial sums
+are combined with ``treeAggregate`` (a log-depth reduction across executors
+when there are many tasks), so the driver only ever receives K × d numbers.
+Weights reach the tasks in the closure when small and as a broadcast
+variable otherwise.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from bidframe.models.kernels import Loss, margins, partial_sums
+from bidframe.models.kernels import Loss, add_partials, margins, partial_sums, to_blocks
 from bidframe.session import cut_lineage
 
-COLLECT_LIMIT = 16_000_000
 ROWS_PER_PARTITION = 500_000
+MIN_ROWS_PER_TASK = 2_000
+CLOSURE_LIMIT = 2_000_000
 
 
 @dataclass
@@ -37,15 +40,33 @@ class Design:
     dense: bool
     has_values: bool = True
     tasks: int = 1
+    blocks: RDD | None = None
 
 
 def make_design(df: DataFrame, width: int, dense: bool, has_values: bool = True,
                 rows_per_partition: int = ROWS_PER_PARTITION) -> Design:
-    """Repartitions by size, checkpoints and caches a design table for many passes."""
+    """Partitions by size, checkpoints, and caches NumPy blocks for many passes.
+
+    Large inputs get one partition per ``rows_per_partition`` rows; small
+    ones are still spread over the cores (down to ``MIN_ROWS_PER_TASK`` rows
+    per task) so each pass runs in parallel.
+    """
     n = df.count()
-    parts = max(1, min(int(math.ceil(n / rows_per_partition)), 100_000))
-    ready = cut_lineage(df.repartition(parts)).cache()
-    return Design(ready, width, dense, has_values, ready.rdd.getNumPartitions())
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    parts = max(int(math.ceil(n / rows_per_partition)), min(cores, int(math.ceil(n / MIN_ROWS_PER_TASK))), 1)
+    ready = cut_lineage(df.repartition(min(parts, 100_000)))
+    feats = {"x"} if dense else {"idx", "val"}
+    extra = [f.name for f in ready.schema.fields
+             if f.name not in feats | {"label"} and f.dataType.typeName() in ("integer", "long", "double", "boolean")]
+    cols = ["label", *(["x"] if dense else ["idx", *(["val"] if has_values else [])]), *extra]
+
+    def build(batches):
+        yield from to_blocks(batches, dense, width, has_values, extra)
+
+    blocks = ready.select(*cols).mapInArrow(build, "block binary").rdd.map(lambda r: pickle.loads(r[0]))
+    blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    blocks.count()
+    return Design(ready, width, dense, has_values, blocks.getNumPartitions(), blocks)
 
 
 def gradient_pass(design: Design, W: np.ndarray, b: np.ndarray, losses: list[Loss]):
@@ -53,48 +74,19 @@ def gradient_pass(design: Design, W: np.ndarray, b: np.ndarray, losses: list[Los
     W = np.asarray(W, dtype=float)
     b = np.asarray(b, dtype=float)
     K, d = W.shape
-    spark = design.df.sparkSession
-    sc = spark.sparkContext
-    # Small weights ride in the task closure; large ones (per task count) go out once per executor.
-    shared = sc.broadcast((W, b, losses)) if W.size * design.tasks > 2_000_000 else None
+    sc = design.blocks.context
+    shared = sc.broadcast((W, b, losses)) if W.size * design.tasks > CLOSURE_LIMIT else None
     local = None if shared is not None else (W, b, losses)
-    dense, width, has_values = design.dense, design.width, design.has_values
-    tasks = design.tasks
-    cols = ["label", *([c for c in ("x",) if dense] or ["idx", *(["val"] if has_values else [])])]
-    cols += sorted({c for s in losses for c in (s.mask, s.flag) if c})
-    data = design.df.select(*cols)
-
-    if tasks * K * (d + 3) <= COLLECT_LIMIT:
-        def run(batches):
-            Wl, bl, ll = shared.value if shared is not None else local
-            lsum, cnt, g, gb = partial_sums(batches, Wl, bl, ll, dense, width, has_values)
-            blob = np.concatenate([lsum, cnt, gb, g.ravel()]).astype(np.float64).tobytes()
-            yield pa.RecordBatch.from_pydict({"p": [blob]}, schema=pa.schema([("p", pa.binary())]))
-
-        total = np.zeros(3 * K + K * d)
-        for r in data.mapInArrow(run, "p binary").collect():
-            total += np.frombuffer(r["p"], dtype=np.float64)
-    else:
-        def run_sparse(batches):
-            Wl, bl, ll = shared.value if shared is not None else local
-            lsum, cnt, g, gb = partial_sums(batches, Wl, bl, ll, dense, width, has_values)
-            head = np.concatenate([lsum, cnt, gb])
-            keys = list(range(-len(head), 0))
-            vals = head.tolist()
-            nz = np.nonzero(g.ravel())[0]
-            keys += nz.tolist()
-            vals += g.ravel()[nz].tolist()
-            yield pa.RecordBatch.from_pydict({"k": keys, "v": vals},
-                                             schema=pa.schema([("k", pa.int64()), ("v", pa.float64())]))
-
-        sums = data.mapInArrow(run_sparse, "k long, v double").groupBy("k").agg(F.sum("v").alias("v"))
-        total = np.zeros(3 * K + K * d)
-        for r in sums.collect():
-            total[3 * K + r["k"]] = r["v"]
+
+    def run(blocks):
+        Wl, bl, ll = shared.value if shared is not None else local
+        return partial_sums(blocks, Wl, bl, ll, d)
+
+    zero = (np.zeros(K), np.zeros(K), np.zeros((K, d)), np.zeros(K))
+    depth = 1 if design.tasks <= 32 else 2
+    lsum, cnt, g, gb = design.blocks.mapPartitions(run).treeAggregate(zero, add_partials, add_partials, depth)
     if shared is not None:
         shared.destroy()
-    lsum, cnt, gb = total[:K], total[K:2 * K], total[2 * K:3 * K]
-    g = total[3 * K:].reshape(K, d)
     safe = np.where(cnt > 0, cnt, 1.0)
     return lsum / safe, g / safe[:, None], gb / safe, cnt
 

@@ -89,75 +89,87 @@ def row_loss(kind: str, z: np.ndarray, y: np.ndarray, flag: np.ndarray | None, s
     raise ValueError(kind)
 
 
-def _batch_arrays(batch, design_dense: bool, width: int, has_values: bool):
-    n = batch.num_rows
-    if design_dense:
-        xs = batch.column("x")
-        flat = xs.flatten().to_numpy(zero_copy_only=False).astype(float)
-        return n, flat.reshape(n, width), None
-    idx = batch.column("idx")
-    offsets = idx.offsets.to_numpy()
-    flat_idx = idx.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-    if has_values:
-        flat_val = batch.column("val").flatten().to_numpy(zero_copy_only=False).astype(float)
-    else:
-        flat_val = np.ones(len(flat_idx))
-    rows = np.repeat(np.arange(n), np.diff(offsets - offsets[0]))
-    return n, None, (rows, flat_idx, flat_val)
-
-
-def partial_sums(batches, W, b, losses, dense, width, has_values):
-    K = W.shape[0]
-    g = np.zeros((K, width))
-    gb = np.zeros(K)
-    lsum = np.zeros(K)
-    cnt = np.zeros(K)
+def to_blocks(batches, dense: bool, width: int, has_values: bool, extra: list[str]):
+    """Arrow batches -> pickled blocks of NumPy arrays (one per batch) for repeated passes."""
+    import pickle
+
+    import pyarrow as pa
+
     for batch in batches:
-        n, X, sp = _batch_arrays(batch, dense, width, has_values)
+        n = batch.num_rows
         if n == 0:
             continue
-        y = batch.column("label").to_numpy(zero_copy_only=False).astype(float)
+        block = {"n": n, "y": batch.column("label").to_numpy(zero_copy_only=False).astype(float)}
         if dense:
-            Z = X @ W.T + b
+            flat = batch.column("x").flatten().to_numpy(zero_copy_only=False).astype(float)
+            block["X"] = flat.reshape(n, width)
         else:
-            rows, idx, val = sp
-            Z = np.zeros((n, K))
-            for k in range(K):
-                Z[:, k] = np.bincount(rows, weights=val * W[k, idx], minlength=n) + b[k]
+            idx = batch.column("idx")
+            offsets = idx.offsets.to_numpy()
+            block["idx"] = idx.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+            block["rows"] = np.repeat(np.arange(n), np.diff(offsets - offsets[0]))
+            block["val"] = (batch.column("val").flatten().to_numpy(zero_copy_only=False).astype(float)
+                            if has_values else np.ones(len(block["idx"])))
+        block["cols"] = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in extra}
+        yield pa.RecordBatch.from_pydict({"block": [pickle.dumps(block, protocol=5)]},
+                                         schema=pa.schema([("block", pa.binary())]))
+
+
+def block_margins(block, W, b):
+    if "X" in block:
+        return block["X"] @ W.T + b
+    n, rows, idx, val = block["n"], block["rows"], block["idx"], block["val"]
+    Z = np.empty((n, len(b)))
+    for k in range(len(b)):
+        Z[:, k] = np.bincount(rows, weights=val * W[k, idx], minlength=n) + b[k]
+    return Z
+
+
+def partial_sums(blocks, W, b, losses, width):
+    """Loss sums, row counts, weight and intercept gradient sums of K models over some blocks."""
+    K = W.shape[0]
+    g = np.zeros((K, width))
+    gb = np.zeros(K)
+    lsum = np.zeros(K)
+    cnt = np.zeros(K)
+    for block in blocks:
+        n = block["n"]
+        y = block["y"]
+        Z = block_margins(block, W, b)
         for k, spec in enumerate(losses):
             yk = (y == spec.target).astype(float) if spec.target is not None else y
-            flag = batch.column(spec.flag).to_numpy(zero_copy_only=False) if spec.flag else None
+            flag = block["cols"][spec.flag] if spec.flag else None
             out = row_loss(spec.kind, Z[:, k], yk, flag, spec.sigma)
             lk, dz = out[0], out[1]
             used = out[2] if len(out) > 2 else np.ones(n)
             if spec.mask:
-                m = batch.column(spec.mask).to_numpy(zero_copy_only=False).astype(float)
+                m = block["cols"][spec.mask].astype(float)
                 lk, dz, used = lk * m, dz * m, used * m
             cnt[k] += used.sum()
             lsum[k] += lk.sum()
             gb[k] += dz.sum()
-            if dense:
-                g[k] += X.T @ dz
-            else:
-                g[k] += np.bincount(idx, weights=val * dz[rows], minlength=width)
-    return lsum, cnt, g, gb
+            if "X" in block:
+                g[k] += block["X"].T @ dz
+            elif dz.any():
+                g[k] += np.bincount(block["idx"], weights=block["val"] * dz[block["rows"]], minlength=width)
+    yield (lsum, cnt, g, gb)
 
 
+def add_partials(a, b):
+    return (a[0] + b[0], a[1] + b[1], a[2] + b[2], a[3] + b[3])
 
 
 def margins(batches, W, b, dense, width, has_values, keep, names):
     """Per-row ``W·x + b`` for every model, with the ``keep`` columns passed through."""
     import pyarrow as pa
 
+    import pickle
+
     for batch in batches:
-        n, X, sp = _batch_arrays(batch, dense, width, has_values)
-        if dense:
-            Z = X @ W.T + b if n else np.zeros((0, len(b)))
-        else:
-            rows, idx, val = sp
-            Z = np.zeros((n, len(b)))
-            for k in range(len(b)):
-                Z[:, k] = np.bincount(rows, weights=val * W[k, idx], minlength=n) + b[k]
+        if batch.num_rows == 0:
+            continue
+        raw = next(to_blocks([batch], dense, width, has_values, []))
+        Z = block_margins(pickle.loads(raw.column("block")[0].as_py()), W, b)
         cols = {c: batch.column(c) for c in keep}
         for k, name in enumerate(names):
             cols[name] = pa.array(Z[:, k], type=pa.float64())

@@ -10,7 +10,7 @@ from bidframe.sources.tables import read_table
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document, split on single spaces and line breaks, case kept."""
-    return _word_count(read_table(spark, data_dir, "documents").select("text"), "text")
+    return _word_count(read_table(spark, data_dir, "documents", spread=True).select("text"), "text")
 
 
 WORD_COUNT_SQL = r"""

@@ -9,13 +9,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Batch scan of a table; Catalyst prunes columns and pushes filters.
 
     A table stored as one or a few row groups scans in a handful of tasks.
-    When the scan has fewer partitions than the cluster's default parallelism
-    (never the case for a large table), the rows are spread round-robin so
-    the CPU-heavy parsing that follows uses every core.  Filters and column
+    With ``spread`` (used before CPU-heavy parsing such as JSON), a scan with
+    fewer partitions than the cluster's default parallelism (never the case
+    for a large table) is spread round-robin so the parsing uses every core.  Filters and column
     pruning still reach the scan below the repartition.
     """
     df = spark.read.parquet(table_path(data_dir, name))
@@ -26,7 +26,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     return df
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True, **options) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False, **options) -> DataFrame:
     """The same table as a file stream.
 
     The file source needs a directory or a glob, so the table path is given as

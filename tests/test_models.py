@@ -34,16 +34,17 @@ def test_logistic_pass_matches_numpy(spark):
     assert list(n) == [300, 300]
 
 
-def test_sparse_pass_and_shuffle_reduction_agree(spark, monkeypatch):
+def test_sparse_pass_broadcast_and_tree_reduction_agree(spark, monkeypatch):
     rows = [(1.0, [0, 3, 3]), (0.0, [2]), (1.0, []), (0.0, [1, 4])]
     df = spark.createDataFrame(rows, "label double, idx array<int>")
     design = gd.make_design(df, 5, dense=False, has_values=False)
     W = np.array([[0.1, -0.2, 0.3, 0.4, -0.5]])
     b = np.array([0.05])
     direct = gd.gradient_pass(design, W, b, [gd.Loss("logistic")])
-    monkeypatch.setattr(gd, "COLLECT_LIMIT", 0)
-    shuffled = gd.gradient_pass(design, W, b, [gd.Loss("logistic")])
-    for a, c in zip(direct, shuffled):
+    monkeypatch.setattr(gd, "CLOSURE_LIMIT", 0)
+    monkeypatch.setattr(design, "tasks", 64)
+    other = gd.gradient_pass(design, W, b, [gd.Loss("logistic")])
+    for a, c in zip(direct, other):
         assert np.allclose(a, c)
     X = np.zeros((4, 5))
     for i, (_, idx) in enumerate(rows):

@@ -41,7 +41,7 @@ EX_SCHEMA = "line_id long, dataset string, arrived_at timestamp, line string"
 
 def _stream(spark, folder, per_trigger):
     from bidframe.sources import lines
-    s = stream_table(spark, folder, "example_lines", spread=False, maxFilesPerTrigger=per_trigger)
+    s = stream_table(spark, folder, "example_lines", maxFilesPerTrigger=per_trigger)
     p = lines.parse_labeled(s.select("line_id", "line"), "tumor")
     y = F.when(F.pmod(F.col("label").cast("long"), F.lit(2)) == 0, -1.0).otherwise(1.0)
     return p.select("line_id", y.alias("label"), F.concat("features", F.array(F.lit(1.0))).alias("x"))
@@ -101,7 +101,7 @@ def test_sgd_restart_and_replay_are_exact(spark, scratch_dir):
 
     def stream(per):
         from bidframe.sources import lines
-        s = stream_table(spark, f"{scratch_dir}/in", "example_lines", spread=False, maxFilesPerTrigger=per)
+        s = stream_table(spark, f"{scratch_dir}/in", "example_lines", maxFilesPerTrigger=per)
         return lines.parse_labeled_point(s.select("line_id", "line")).select(
             "line_id", "label", F.col("features").alias("x"))
 
@@ -150,8 +150,8 @@ def test_archive_survives_restart_without_duplicates(spark, scratch_dir):
     land(spark, f"{scratch_dir}/in", "win_notices", wins, "msg_id long, kafka_partition int, received_at timestamp, value string", 1)
 
     def run():
-        r = stream_table(spark, f"{scratch_dir}/in", "bid_requests", spread=False)
-        w = stream_table(spark, f"{scratch_dir}/in", "win_notices", spread=False)
+        r = stream_table(spark, f"{scratch_dir}/in", "bid_requests")
+        w = stream_table(spark, f"{scratch_dir}/in", "win_notices")
         return archive_topics(spark, r.select("msg_id", "value"), w.select("msg_id", "value"), f"{scratch_dir}/arch")
 
     run()
@@ -170,7 +170,7 @@ def test_archive_survives_restart_without_duplicates(spark, scratch_dir):
 def test_topic_counts_sum_over_batches(spark, scratch_dir):
     reqs = [(i, 0, T0, None, "" if i % 3 == 0 else "x") for i in range(9)]
     land(spark, f"{scratch_dir}/in", "bid_requests", reqs, REQ_SCHEMA, 3)
-    s = stream_table(spark, f"{scratch_dir}/in", "bid_requests", spread=False, maxFilesPerTrigger=1)
+    s = stream_table(spark, f"{scratch_dir}/in", "bid_requests", maxFilesPerTrigger=1)
     ledger = count_topics(spark, {"req": s}, f"{scratch_dir}/counts")
     agg = ledger.read_outputs("counts").groupBy("topic").agg(F.sum("messages"), F.sum("empty_messages")).collect()
     assert [tuple(r) for r in agg] == [("req", 9, 3)]
