@@ -15,8 +15,7 @@ from bidframe.models import gd
 from bidframe.models import linear as L
 from bidframe.operators import metrics as M
 from bidframe.operators import ordering as O
-from bidframe.operators.features import (append_one, apply_standardizer, fit_standardizer,
-                                         monomial_exponents, polynomial_features)
+from bidframe.operators.features import append_one, apply_standardizer, fit_standardizer, polynomial_features
 from bidframe.plans.examples import labeled
 from bidframe.session import cut_lineage, run_dir
 
