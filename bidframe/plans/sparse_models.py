@@ -6,7 +6,9 @@ import json
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,11 +41,26 @@ def _libsvm_split(spark: SparkSession, data_dir: str, dataset: str, salt: str, p
     return vecs, size
 
 
+def fit_regression_tree(train: DataFrame, max_depth: int = TREE_DEPTH, folds: int = 3, seed: int = 7):
+    """Variance regression tree of depth at most ``max_depth``.
+
+    The depth and the minimum leaf size are chosen by k-fold cross-validation
+    on the training rows only, so a small training set does not get a tree
+    deeper than it supports.
+    """
+    tree = DecisionTreeRegressor(impurity="variance", seed=seed)
+    grid = (ParamGridBuilder().addGrid(tree.maxDepth, list(range(1, max_depth + 1)))
+            .addGrid(tree.minInstancesPerNode, [1, 5]).build())
+    cv = CrossValidator(estimator=tree, estimatorParamMaps=grid, evaluator=RegressionEvaluator(metricName="mse"),
+                        numFolds=folds, seed=seed, parallelism=4)
+    return cv.fit(train).bestModel
+
+
 def libsvm_regression_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Variance regression tree (depth 5) on a 70% split; error measures on the other 30%."""
+    """Variance regression tree (depth at most 5) on a 70% split; error measures on the other 30%."""
     vecs, _ = _libsvm_split(spark, data_dir, "svm_regress", "tree-split", [("train", 0.7), ("test", 0.3)], "svm_tree")
     vecs = vecs.cache()
-    model = DecisionTreeRegressor(maxDepth=TREE_DEPTH, impurity="variance").fit(vecs.where(F.col("part") == "train"))
+    model = fit_regression_tree(vecs.where(F.col("part") == "train"))
     model.write().overwrite().save(f"{run_dir(spark, 'svm_tree_model')}/model")
     pred = model.transform(vecs.where(F.col("part") == "test"))
     out = M.regression_metrics(pred).withColumnRenamed("n", "test_rows")

@@ -160,7 +160,13 @@ def test_als_beats_training_mean(spark, sf001):
     assert rep["rmse"] < ratings.training_mean_rmse(train, test)
 
 
-def test_regression_tree_beats_mean(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_regression_tree_beats_training_mean(spark, data_root, scale):
     from bidframe.plans import sparse_models
-    r = sparse_models.libsvm_regression_tree(spark, sf001).first()
-    assert r["test_rows"] > 0 and r["mse"] >= 0
+    data = f"{data_root}/{scale}"
+    vecs, _ = sparse_models._libsvm_split(spark, data, "svm_regress", "tree-split", [("train", 0.7), ("test", 0.3)],
+                                          "svm_tree_check")
+    mean = vecs.where(F.col("part") == "train").agg(F.avg("label")).first()[0]
+    base = vecs.where(F.col("part") == "test").agg(F.avg(F.pow(F.col("label") - F.lit(mean), 2))).first()[0]
+    r = sparse_models.libsvm_regression_tree(spark, data).first()
+    assert r["test_rows"] > 0 and r["mse"] < base
