@@ -30,7 +30,7 @@ from bidframe.session import cut_lineage
 
 ROWS_PER_PARTITION = 500_000
 MIN_ROWS_PER_TASK = 2_000
-CLOSURE_LIMIT = 2_000_000
+CLOSURE_LIMIT = 100_000
 
 
 @dataclass
@@ -75,12 +75,15 @@ def gradient_pass(design: Design, W: np.ndarray, b: np.ndarray, losses: list[Los
     b = np.asarray(b, dtype=float)
     K, d = W.shape
     sc = design.blocks.context
-    shared = sc.broadcast((W, b, losses)) if W.size * design.tasks > CLOSURE_LIMIT else None
-    local = None if shared is not None else (W, b, losses)
+    # Only NumPy arrays are broadcast; the loss specs ride in the closure, which
+    # is shipped by value, so executors need nothing of this package installed.
+    shared = sc.broadcast((W, b)) if W.size * design.tasks > CLOSURE_LIMIT else None
+    local = None if shared is not None else (W, b)
+    specs = list(losses)
 
     def run(blocks):
-        Wl, bl, ll = shared.value if shared is not None else local
-        return partial_sums(blocks, Wl, bl, ll, d)
+        Wl, bl = shared.value if shared is not None else local
+        return partial_sums(blocks, Wl, bl, specs, d)
 
     zero = (np.zeros(K), np.zeros(K), np.zeros((K, d)), np.zeros(K))
     depth = 1 if design.tasks <= 32 else 2
