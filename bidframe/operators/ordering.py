@@ -106,18 +106,34 @@ def running_sums(
     return out.drop(_PID, *[f"_l_{v}" for v in values], *[f"_o_{v}" for v in values])
 
 
+EXACT_QUOTA_LIMIT = 10_000_000
+
+
 def quota_split(
-    df: DataFrame, key: str, salt: str, parts: Sequence[tuple[str, float]], name: str = "part"
+    df: DataFrame, key: str, salt: str, parts: Sequence[tuple[str, float]], name: str = "part",
+    exact_below: int = EXACT_QUOTA_LIMIT,
 ) -> DataFrame:
-    """Deterministic split with exact shares.
-
-    Rows are ranked by the keyed uniform ``uniform(key, salt)`` (then by key),
-    and the ranked list is cut at the cumulative fractions of ``parts``.  Which
-    row lands where depends only on the keys present and the salt, never on
-    partitioning or row order, and each part's size is exact up to rounding.
+    """Deterministic split of rows into named parts by a keyed uniform of ``key``.
+
+    Which row lands where depends only on the keys present and the salt, never
+    on partitioning or row order.  Below ``exact_below`` rows the keys are
+    ranked by ``uniform(key, salt)`` (then by key) and the ranking is cut at
+    the cumulative fractions, so each part's size is exact up to rounding.
+    At larger sizes the uniform is compared with the cumulative fractions
+    directly: no sort is needed and the shares deviate from the targets by
+    about ``1/√n`` (under 0.05 percentage points at ten million rows).
     """
     n = df.count()
-    ranked = with_row_index(df.withColumn("_u", uniform(key, salt)), ["_u", key], name="_rank")
+    u = uniform(key, salt)
+    if n >= exact_below:
+        expr, cum = None, 0.0
+        for label, frac in parts[:-1]:
+            cum += frac
+            cond = u < F.lit(cum)
+            expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+        last = parts[-1][0]
+        return df.withColumn(name, F.lit(last) if expr is None else expr.otherwise(F.lit(last)))
+    ranked = with_row_index(df.withColumn("_u", u), ["_u", key], name="_rank")
     expr = None
     cum = 0.0
     for label, frac in parts[:-1]:

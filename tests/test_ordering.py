@@ -50,3 +50,14 @@ def test_head_split_and_balance(spark):
     assert len(pos) == 34 and len(neg) == 34 and len({r["line_id"] for r in bal}) == 68
     again = {r["line_id"] for r in O.balance_classes(df.repartition(4), "label", "line_id").collect()}
     assert again == {r["line_id"] for r in bal}
+
+
+def test_quota_split_large_mode_is_keyed_and_close(spark):
+    df = spark.range(20000).withColumnRenamed("id", "line_id")
+    parts = [("train", 0.8), ("validation", 0.1), ("test", 0.1)]
+    a = {r["line_id"]: r["part"] for r in O.quota_split(df, "line_id", "s", parts, exact_below=1).collect()}
+    b = {r["line_id"]: r["part"] for r in O.quota_split(df.repartition(7), "line_id", "s", parts,
+                                                        exact_below=1).collect()}
+    assert a == b
+    share = sum(1 for v in a.values() if v == "train") / len(a)
+    assert abs(share - 0.8) < 0.01
