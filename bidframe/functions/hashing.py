@@ -21,5 +21,5 @@ def uniform(key: Column | str, salt: str) -> Column:
 
 
 def uniform_sql(key_sql: str, salt: str) -> str:
-    """The same number as a DuckDB expression, for reference queries."""
+    """The same number as a DuckDB expression, for SQL checks of a split."""
     return f"(cast('0x' || substr(md5(cast({key_sql} AS varchar) || ':{salt}'), 1, 8) AS bigint) / 4294967296.0)"

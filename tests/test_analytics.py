@@ -1,4 +1,4 @@
-"""Grouped analytics: the reference's golden cases and comparisons with reference SQL."""
+"""Grouped analytics: small golden cases, and jobs compared with SQL that states their result."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,7 +68,7 @@ def test_column_stats_one_pass(spark):
     assert got["y"][0] == 1 and got["y"][4] is None
 
 
-ORACLES = [
+EXPECTED_SQL = [
     (medals.medal_totals_by_country, medals.MEDAL_TOTALS_BY_COUNTRY_SQL),
     (medals.best_medal_country, medals.BEST_MEDAL_COUNTRY_SQL),
     (medals.country_best_year, medals.COUNTRY_BEST_YEAR_SQL),
@@ -87,16 +87,16 @@ ORACLES = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", ORACLES, ids=[j.__name__ for j, _ in ORACLES])
-def test_matches_reference_sql(spark, sf001, duck, job, sql):
+@pytest.mark.parametrize("job,sql", EXPECTED_SQL, ids=[j.__name__ for j, _ in EXPECTED_SQL])
+def test_matches_expected_sql(spark, sf001, duck, job, sql):
     assert same_rows(job(spark, sf001).collect(), duck.execute(sql).fetchall())
 
 
-def test_odd_tables_match_reference_sql(spark, data_root):
+def test_odd_tables_match_expected_sql(spark, data_root):
     import duckdb
     odd = f"{data_root}/odd"
     con = duckdb.connect()
     for name in ("medal_results", "auction_log", "documents"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{odd}/{name}.parquet')")
-    for job, sql in ORACLES[:11]:
+    for job, sql in EXPECTED_SQL[:11]:
         assert same_rows(job(spark, odd).collect(), con.execute(sql).fetchall()), job.__name__
