@@ -9,6 +9,7 @@ reaches the driver, a size bounded by the partition count.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -138,7 +139,7 @@ def quota_split(
     cum = 0.0
     for label, frac in parts[:-1]:
         cum += frac
-        cut = int(round(cum * n))
+        cut = int(math.floor(cum * n + 0.5))
         cond = F.col("_rank") < F.lit(cut)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     last = parts[-1][0]

@@ -74,3 +74,30 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     h = labeled(spark, data_dir, "housing")
     pred = h.select("label", (F.lit(3.0) + dot_const("features", [2.0, -1.0, 0.5])).alias("prediction"))
     return M.regression_metrics(pred)
+
+
+# SQL (DuckDB) stating the stand-in regression metrics and the loss/gradient.
+REGRESSION_METRICS_SQL = r"""
+WITH t AS (SELECT trim(line) AS l FROM example_lines WHERE dataset = 'housing'),
+p AS (SELECT list_transform(list_concat([split_part(l, ',', 1)],
+                                        regexp_split_to_array(trim(substr(l, length(split_part(l, ',', 1)) + 2)), '\s+')),
+                            lambda x: TRY_CAST(x AS DOUBLE)) AS v
+      FROM t WHERE length(l) > 0 AND contains(l, ',')),
+h AS (SELECT v[1] AS label, 3 + 2 * v[2] - v[3] + 0.5 * v[4] AS prediction FROM p WHERE len(v) > 1 AND list_count(v) = len(v))
+SELECT count(*) AS n, avg(label - prediction) AS mean_error, avg((label - prediction) ^ 2) AS mse,
+       sqrt(avg((label - prediction) ^ 2)) AS rmse, avg((label - prediction) ^ 2) / 2 AS half_mse,
+       avg(sqrt(abs(label - prediction))) AS mean_root_error
+FROM h
+"""
+
+LOSS_GRADIENT_SQL = r"""
+WITH raw AS (SELECT list_transform(string_split(trim(line), ','), lambda x: TRY_CAST(x AS DOUBLE)) AS v
+             FROM example_lines WHERE dataset = 'tumor' AND length(trim(line)) > 0),
+t AS (SELECT v[1] AS y, v[2:] AS x FROM raw WHERE len(v) > 1 AND list_count(v) = len(v)),
+z AS (SELECT y, x, list_sum(list_transform(range(len(x)), lambda j: x[j + 1] * 0.01 * (j + 1))) AS z FROM t),
+loss AS (SELECT avg(greatest(-z, 0) + ln(1 + exp(-abs(z))) + (1 - y) * z)
+                + 0.05 * (SELECT sum((0.01 * (j + 1)) ^ 2) FROM range(9) r(j)) AS loss FROM z),
+cells AS (SELECT unnest(range(len(x))) AS j, unnest(x) AS xj, 1 / (1 + exp(-z)) - y AS e FROM z)
+SELECT CAST(j AS INTEGER) AS index, avg(e * xj) + 0.1 * 0.01 * (j + 1) AS gradient, loss.loss
+FROM cells, loss GROUP BY j, loss.loss
+"""

@@ -93,3 +93,32 @@ def training_mean_rmse(train: DataFrame, test: DataFrame) -> float:
     known = test.join(train.select("user_id").distinct(), "user_id", "left_semi").join(
         train.select("item_id").distinct(), "item_id", "left_semi")
     return known.agg(F.sqrt(F.avg(F.pow(F.col("rating") - F.lit(mean), 2)))).first()[0]
+
+
+# SQL (DuckDB) stating the results of the rating jobs.
+PARSED_RATINGS_CTE = r"""
+WITH t AS (SELECT event_seq, trim(line) AS l FROM rating_events),
+s AS (SELECT event_seq, string_split(l, '::') AS p FROM t WHERE length(l) > 0 AND NOT starts_with(l, '#')),
+r AS (SELECT event_seq,
+             CASE WHEN regexp_full_match(trim(p[1]), '[+-]?[0-9]+') THEN TRY_CAST(trim(p[1]) AS INTEGER) END AS user_id,
+             CASE WHEN regexp_full_match(trim(p[2]), '[+-]?[0-9]+') THEN TRY_CAST(trim(p[2]) AS INTEGER) END AS item_id,
+             TRY_CAST(trim(p[3]) AS DOUBLE) AS rating, len(p) AS n FROM s),
+ratings AS (SELECT event_seq, user_id, item_id, rating FROM r
+            WHERE n = 3 AND user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating))
+"""
+
+PARSE_RATING_LINES_SQL = PARSED_RATINGS_CTE + "SELECT * FROM ratings"
+
+RATING_PROFILE_SQL = PARSED_RATINGS_CTE + """
+SELECT count(*) AS ratings, count(DISTINCT user_id) AS users, count(DISTINCT item_id) AS items FROM ratings
+"""
+
+RATING_RMSE_SQL = PARSED_RATINGS_CTE + """,
+pos AS (SELECT *, row_number() OVER (ORDER BY event_seq) - 1 AS k, count(*) OVER () AS n FROM ratings),
+first AS (SELECT user_id, item_id, avg(rating) AS prediction FROM pos WHERE k < n // 2 GROUP BY user_id, item_id),
+j AS (SELECT s.rating, f.prediction FROM pos s LEFT JOIN first f USING (user_id, item_id) WHERE s.k >= s.n // 2)
+SELECT count(*) AS test_rows, count(prediction) AS matched,
+       sqrt(sum((prediction - rating) ^ 2) / count(prediction)) AS rmse,
+       sqrt(sum((prediction - rating) ^ 2) / count(*)) AS legacy_rmse
+FROM j
+"""

@@ -185,3 +185,63 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return z.select("line_id", MX.project("z", [vecs[:, i].tolist() for i in range(k)]).alias("projection"))
 
 
+
+
+# SQL (DuckDB) stating the results of the vector jobs over ``example_lines``.
+SHAPES_POINTS_CTE = r"""
+WITH raw AS (SELECT line_id, list_transform(regexp_split_to_array(trim(line), '\s+'), lambda x: TRY_CAST(x AS DOUBLE)) AS v
+             FROM example_lines WHERE dataset = 'shapes' AND length(trim(line)) > 0),
+pts AS (SELECT line_id, v FROM raw WHERE len(v) > 0 AND list_count(v) = len(v)),
+cells AS (SELECT line_id, unnest(range(len(v))) AS i, unnest(v) AS x FROM pts)
+"""
+
+PARSE_VECTOR_LINES_SQL = SHAPES_POINTS_CTE + "SELECT line_id, v AS values FROM pts"
+
+VECTOR_STATS_SQL = SHAPES_POINTS_CTE + """
+SELECT CAST(i AS INTEGER) AS index, avg(x) AS mean, stddev_pop(x) AS stddev FROM cells GROUP BY i
+"""
+
+COVARIANCE_MATRIX_SQL = SHAPES_POINTS_CTE + """
+SELECT CAST(a.i AS INTEGER) AS i, CAST(b.i AS INTEGER) AS j, covar_samp(a.x, b.x) AS value
+FROM cells a JOIN cells b ON a.line_id = b.line_id GROUP BY a.i, b.i
+"""
+
+PROJECT_ROWS_SQL = SHAPES_POINTS_CTE + """
+SELECT line_id, [list_sum(v), list_sum(list_transform(range(len(v)), lambda k: CASE WHEN k % 2 = 0 THEN v[k + 1]
+                                                                             ELSE -v[k + 1] END))] AS projection
+FROM pts
+"""
+
+EDIT_VECTORS_SQL = SHAPES_POINTS_CTE + """
+SELECT line_id, list_append(v, 1.0) AS appended, v[2:] AS dropped, v[3] AS picked FROM pts
+"""
+
+_NEAREST = SHAPES_POINTS_CTE + """,
+cent AS (SELECT row_number() OVER (ORDER BY line_id) - 1 AS k, v AS c FROM (SELECT * FROM pts ORDER BY line_id LIMIT 5)),
+dist AS (SELECT p.line_id, cent.k, cent.c,
+                list_sum(list_transform(range(len(p.v)), lambda t: (p.v[t + 1] - cent.c[t + 1]) ^ 2)) AS d
+         FROM pts p, cent)
+"""
+
+CLUSTERING_COST_SQL = _NEAREST + "SELECT sum(m) AS cost FROM (SELECT line_id, min(d) AS m FROM dist GROUP BY line_id)"
+
+QUANTIZE_POINTS_SQL = _NEAREST + """
+SELECT line_id, CAST(first(k ORDER BY d, k) AS INTEGER) AS centroid, first(c ORDER BY d, k) AS values
+FROM dist GROUP BY line_id
+"""
+
+DIGITS_CTE = r"""
+WITH raw AS (SELECT line_id, list_transform(string_split(trim(line), ','), lambda x: TRY_CAST(x AS DOUBLE)) AS v
+             FROM example_lines WHERE dataset = 'digits' AND length(trim(line)) > 0),
+dg AS (SELECT line_id, v[len(v)] AS label, v[1:len(v) - 1] AS f FROM raw WHERE len(v) > 1 AND list_count(v) = len(v)),
+cells AS (SELECT line_id, label, unnest(range(len(f))) AS i, unnest(f) AS x FROM dg)
+"""
+
+GRAM_MATRIX_SQL = DIGITS_CTE + """
+SELECT CAST(a.i AS INTEGER) AS i, CAST(b.i AS INTEGER) AS j, sum(a.x * b.x) AS value
+FROM cells a JOIN cells b ON a.line_id = b.line_id GROUP BY a.i, b.i
+"""
+
+WEIGHTED_COLUMN_SUMS_SQL = DIGITS_CTE + """
+SELECT CAST(i AS INTEGER) AS j, sum(label * x) AS value FROM cells GROUP BY i
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bidframe.models import trees
 from bidframe.operators import analytics as A
-from bidframe.plans import auctions, bidding, clicks, examples, medals, text
+from bidframe.plans import auctions, bidding, clicks, examples, medals, ratings, text, vectors
 from tests.helpers import same_rows
 
 
@@ -84,6 +84,23 @@ EXPECTED_SQL = [
     (examples.head_split, examples.HEAD_SPLIT_SQL),
     (clicks.roc_auc, clicks.ROC_AUC_SQL),
     (clicks.log_loss, clicks.LOG_LOSS_SQL),
+    (clicks.click_random_split, clicks.CLICK_RANDOM_SPLIT_SQL),
+    (clicks.click_field_vocabulary, clicks.CLICK_FIELD_VOCABULARY_SQL),
+    (clicks.baseline_log_loss, clicks.BASELINE_LOG_LOSS_SQL),
+    (vectors.parse_vector_lines, vectors.PARSE_VECTOR_LINES_SQL),
+    (vectors.vector_stats, vectors.VECTOR_STATS_SQL),
+    (vectors.covariance_matrix, vectors.COVARIANCE_MATRIX_SQL),
+    (vectors.project_rows, vectors.PROJECT_ROWS_SQL),
+    (vectors.edit_vectors, vectors.EDIT_VECTORS_SQL),
+    (vectors.clustering_cost, vectors.CLUSTERING_COST_SQL),
+    (vectors.quantize_points, vectors.QUANTIZE_POINTS_SQL),
+    (vectors.gram_matrix, vectors.GRAM_MATRIX_SQL),
+    (vectors.weighted_column_sums, vectors.WEIGHTED_COLUMN_SUMS_SQL),
+    (ratings.parse_rating_lines, ratings.PARSE_RATING_LINES_SQL),
+    (ratings.rating_profile, ratings.RATING_PROFILE_SQL),
+    (ratings.rating_rmse, ratings.RATING_RMSE_SQL),
+    (examples.regression_metrics, examples.REGRESSION_METRICS_SQL),
+    (examples.loss_gradient, examples.LOSS_GRADIENT_SQL),
 ]
 
 
