@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidframe.functions.hashing import uniform_sql
 from bidframe.functions.vectors import dot_const
 from bidframe.models.linear import loss_and_gradient
 from bidframe.operators import metrics as M
@@ -101,3 +102,46 @@ cells AS (SELECT unnest(range(len(x))) AS j, unnest(x) AS xj, 1 / (1 + exp(-z))
 SELECT CAST(j AS INTEGER) AS index, avg(e * xj) + 0.1 * 0.01 * (j + 1) AS gradient, loss.loss
 FROM cells, loss GROUP BY j, loss.loss
 """
+
+
+PARSE_FEATURE_ID_LINES_SQL = r"""
+WITH t AS (SELECT line_id, trim(line) AS l FROM example_lines WHERE dataset = 'click_ids'),
+p AS (SELECT line_id, regexp_split_to_array(l, '\s+') AS s FROM t WHERE length(l) > 0),
+q AS (SELECT line_id, TRY_CAST(s[1] AS DOUBLE) AS label,
+             list_transform(s[2:], lambda x: TRY_CAST(split_part(x, ':', 1) AS BIGINT)) AS ids FROM p)
+SELECT line_id, label, ids FROM q WHERE label IS NOT NULL AND list_count(ids) = len(ids)
+"""
+
+
+def _labeled_sql(dataset: str, split: str, label_first: bool, shift: float = 0.0) -> str:
+    label = "v[1]" if label_first else f"v[len(v)] - {shift}"
+    feats = "v[2:]" if label_first else "v[1:len(v) - 1]"
+    return f"""
+SELECT line_id, '{dataset}' AS dataset, {label} AS label, {feats} AS features
+FROM (SELECT line_id, list_transform({split}, lambda x: TRY_CAST(x AS DOUBLE)) AS v
+      FROM example_lines WHERE dataset = '{dataset}' AND length(trim(line)) > 0)
+WHERE len(v) > 1 AND list_count(v) = len(v)"""
+
+
+_HOUSING_SPLIT = (r"CASE WHEN contains(trim(line), ',') THEN list_concat([split_part(trim(line), ',', 1)], "
+                  r"regexp_split_to_array(trim(substr(trim(line), length(split_part(trim(line), ',', 1)) + 2)), '\s+')) END")
+
+PARSE_LABELED_LINES_SQL = " UNION ALL ".join([
+    _labeled_sql("tumor", "string_split(trim(line), ',')", True),
+    _labeled_sql("credit", r"regexp_split_to_array(trim(line), '\s+')", False, 1.0),
+    _labeled_sql("digits", "string_split(trim(line), ',')", False),
+    _labeled_sql("housing", _HOUSING_SPLIT, True),
+    _labeled_sql("exam_pairs", "string_split(trim(line), ',')", False),
+])
+
+BALANCE_CLASSES_SQL = f"""
+WITH credit AS ({_labeled_sql("credit", r"regexp_split_to_array(trim(line), '\s+')", False, 1.0)}),
+c AS (SELECT label, count(*) AS n FROM credit GROUP BY label),
+small AS (SELECT label, n FROM c ORDER BY n, label LIMIT 1),
+large AS (SELECT label FROM c ORDER BY n, label LIMIT 1 OFFSET 1),
+big AS (SELECT line_id, label, row_number() OVER (ORDER BY {uniform_sql("line_id", "balance")}, line_id) - 1 AS rk
+        FROM credit WHERE label = (SELECT label FROM large))
+SELECT line_id, label FROM credit WHERE label = (SELECT label FROM small)
+UNION ALL
+SELECT line_id, label FROM big WHERE rk < (SELECT n FROM small)
+"""

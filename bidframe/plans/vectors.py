@@ -245,3 +245,18 @@ FROM cells a JOIN cells b ON a.line_id = b.line_id GROUP BY a.i, b.i
 WEIGHTED_COLUMN_SUMS_SQL = DIGITS_CTE + """
 SELECT CAST(i AS INTEGER) AS j, sum(label * x) AS value FROM cells GROUP BY i
 """
+
+
+STANDARDIZED_DIGITS_CTE = DIGITS_CTE + """,
+k AS (SELECT *, row_number() OVER (ORDER BY line_id) - 1 AS pos, count(*) OVER () AS n FROM dg),
+fit AS (SELECT i, avg(x) AS m, stddev_samp(x) AS s
+        FROM (SELECT unnest(range(len(f))) AS i, unnest(f) AS x FROM k WHERE pos < n // 2) GROUP BY i),
+stats AS (SELECT list(m ORDER BY i) AS m, list(s ORDER BY i) AS s FROM fit),
+scaled AS (SELECT line_id, f, list_transform(range(len(f)), lambda t: CASE WHEN s[t + 1] > 0
+                                              THEN (f[t + 1] - m[t + 1]) / s[t + 1] ELSE 0.0 END) AS scaled
+           FROM dg, stats)
+"""
+
+STANDARDIZE_FEATURES_SQL = STANDARDIZED_DIGITS_CTE + "SELECT line_id, scaled FROM scaled"
+
+CONCAT_FEATURES_SQL = STANDARDIZED_DIGITS_CTE + "SELECT line_id, list_concat(scaled, f) AS combined FROM scaled"

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from bidframe.models import trees
 from bidframe.operators import analytics as A
-from bidframe.plans import auctions, bidding, clicks, examples, medals, ratings, text, vectors
+from bidframe.plans import auctions, bidding, clicks, examples, medals, ratings, streams, text, vectors
+from bidframe.streaming import topics
 from tests.helpers import same_rows
 
 
@@ -101,6 +102,13 @@ EXPECTED_SQL = [
     (ratings.rating_rmse, ratings.RATING_RMSE_SQL),
     (examples.regression_metrics, examples.REGRESSION_METRICS_SQL),
     (examples.loss_gradient, examples.LOSS_GRADIENT_SQL),
+    (examples.parse_feature_id_lines, examples.PARSE_FEATURE_ID_LINES_SQL),
+    (examples.parse_labeled_lines, examples.PARSE_LABELED_LINES_SQL),
+    (examples.balance_classes, examples.BALANCE_CLASSES_SQL),
+    (vectors.standardize_features, vectors.STANDARDIZE_FEATURES_SQL),
+    (vectors.concat_features, vectors.CONCAT_FEATURES_SQL),
+    (streams.count_batches, streams.COUNT_BATCHES_SQL),
+    (streams.topic_message_counts, topics.TOPIC_MESSAGE_COUNTS_SQL),
 ]
 
 
