@@ -109,6 +109,10 @@ EXPECTED_SQL = [
     (vectors.concat_features, vectors.CONCAT_FEATURES_SQL),
     (streams.count_batches, streams.COUNT_BATCHES_SQL),
     (streams.topic_message_counts, topics.TOPIC_MESSAGE_COUNTS_SQL),
+    (bidding.flatten_bid_requests, bidding.FLATTEN_BID_REQUESTS_SQL),
+    (bidding.request_reject_summary, bidding.REQUEST_REJECT_SUMMARY_SQL),
+    (bidding.daily_request_counts, bidding.DAILY_REQUEST_COUNTS_SQL),
+    (bidding.parse_win_notices, bidding.PARSE_WIN_NOTICES_SQL),
 ]
 
 
