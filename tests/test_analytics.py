@@ -113,6 +113,14 @@ EXPECTED_SQL = [
     (bidding.request_reject_summary, bidding.REQUEST_REJECT_SUMMARY_SQL),
     (bidding.daily_request_counts, bidding.DAILY_REQUEST_COUNTS_SQL),
     (bidding.parse_win_notices, bidding.PARSE_WIN_NOTICES_SQL),
+    (bidding.partitioned_request_scan, bidding.PARTITIONED_REQUEST_SCAN_SQL),
+    (bidding.request_feature_tokens, bidding.REQUEST_FEATURE_TOKENS_SQL),
+    (bidding.request_sparse_lines, bidding.REQUEST_SPARSE_LINES_SQL),
+    (bidding.fixed_price_bids, bidding.FIXED_PRICE_BIDS_SQL),
+    (streams.upsert_requests_by_auction, bidding.UPSERT_REQUESTS_BY_AUCTION_SQL),
+    (bidding.build_auction_records, bidding.BUILD_AUCTION_RECORDS_SQL),
+    (bidding.win_rate_by_exchange_app, bidding.WIN_RATE_BY_EXCHANGE_APP_SQL),
+    (streams.archive_bid_topics, bidding.ARCHIVE_BID_TOPICS_SQL),
 ]
 
 
