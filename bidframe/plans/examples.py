@@ -145,3 +145,19 @@ SELECT line_id, label FROM credit WHERE label = (SELECT label FROM small)
 UNION ALL
 SELECT line_id, label FROM big WHERE rk < (SELECT n FROM small)
 """
+
+
+PARSE_LIBSVM_LINES_SQL = r"""
+WITH t AS (SELECT line_id, trim(line) AS l FROM example_lines WHERE dataset = 'svm_regress'),
+s AS (SELECT line_id, regexp_split_to_array(l, '\s+') AS s FROM t WHERE length(l) > 0 AND NOT starts_with(l, '#')),
+p AS (SELECT line_id, TRY_CAST(s[1] AS DOUBLE) AS label,
+             list_transform(s[2:], lambda x: TRY_CAST(split_part(x, ':', 1) AS INTEGER) - 1) AS idx,
+             list_transform(s[2:], lambda x: TRY_CAST(regexp_extract(x, '[^:]*$') AS DOUBLE)) AS val FROM s),
+ok AS (SELECT * FROM p WHERE label IS NOT NULL AND list_count(idx) = len(idx) AND list_count(val) = len(val)
+                         AND coalesce(list_min(idx), 0) >= 0),
+z AS (SELECT line_id, label, list_sort(list_transform(range(len(idx)), lambda k: {'i': idx[k + 1], 'v': val[k + 1]})) AS z
+      FROM ok)
+SELECT line_id, label, CAST((SELECT max(list_max(idx)) FROM ok) + 1 AS INTEGER) AS size,
+       list_transform(z, lambda e: e.i) AS indices, list_transform(z, lambda e: e.v) AS values
+FROM z
+"""

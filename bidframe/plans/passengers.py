@@ -100,3 +100,32 @@ def survival_tree_segments(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("passengers"), F.avg("label").alias("survival_rate"))
     data.unpersist()
     return out
+
+
+# SQL (DuckDB) stating the parsed passengers, their empty columns and the stand-in metrics.
+PASSENGERS_CTE = r"""
+WITH raw AS (SELECT line_no, regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS r FROM passenger_lines),
+uq AS (SELECT line_no, list_transform(r, lambda x: nullif(CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                                                            THEN replace(substr(x, 2, length(x) - 2), '""', '"') ELSE x END, ''))
+                       AS v FROM raw),
+pf AS (SELECT line_no, TRY_CAST(v[1] AS BIGINT) AS id, TRY_CAST(v[2] AS DOUBLE) AS label, v[4] AS name,
+              TRY_CAST(v[3] AS INTEGER) - 1 AS pclass_code, CASE WHEN v[5] = 'female' THEN 0 ELSE 1 END AS sex_code,
+              coalesce(TRY_CAST(v[6] AS DOUBLE), -1.0) AS age, coalesce(TRY_CAST(v[10] AS DOUBLE), -1.0) AS fare
+       FROM uq),
+passengers AS (SELECT *, CASE WHEN age < 0 THEN 6 WHEN age < 10 THEN 0 WHEN age < 16 THEN 1 WHEN age < 24 THEN 2
+                              WHEN age < 36 THEN 3 WHEN age < 60 THEN 4 ELSE 5 END AS age_bucket FROM pf)
+"""
+
+PASSENGER_FEATURES_SQL = PASSENGERS_CTE + "SELECT * FROM passengers"
+
+PASSENGER_MISSING_COLUMNS_SQL = PASSENGERS_CTE + """
+SELECT CAST(k AS INTEGER) AS position, count(*) AS empty_lines
+FROM (SELECT unnest(range(12)) AS k, v FROM uq) WHERE v[k + 1] IS NULL GROUP BY k
+"""
+
+CLASSIFICATION_METRICS_SQL = PASSENGERS_CTE + """
+SELECT count(*) FILTER (WHERE label = p) AS right, count(*) FILTER (WHERE label <> p) AS wrong,
+       count(*) FILTER (WHERE label = p) / nullif(count(*) FILTER (WHERE label = p OR label <> p), 0) AS accuracy,
+       count(*) FILTER (WHERE label <> p) / nullif(count(*) FILTER (WHERE label = p OR label <> p), 0) AS error_rate
+FROM (SELECT label, CASE WHEN sex_code = 0 THEN 1.0 ELSE 0.0 END AS p FROM passengers)
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bidframe.models import trees
 from bidframe.operators import analytics as A
-from bidframe.plans import auctions, bidding, clicks, examples, medals, ratings, streams, text, vectors
+from bidframe.plans import auctions, bidding, clicks, examples, medals, passengers, ratings, streams, text, vectors
 from bidframe.streaming import topics
 from tests.helpers import same_rows
 
@@ -121,6 +121,12 @@ EXPECTED_SQL = [
     (bidding.build_auction_records, bidding.BUILD_AUCTION_RECORDS_SQL),
     (bidding.win_rate_by_exchange_app, bidding.WIN_RATE_BY_EXCHANGE_APP_SQL),
     (streams.archive_bid_topics, bidding.ARCHIVE_BID_TOPICS_SQL),
+    (passengers.passenger_features, passengers.PASSENGER_FEATURES_SQL),
+    (passengers.passenger_missing_columns, passengers.PASSENGER_MISSING_COLUMNS_SQL),
+    (passengers.classification_metrics, passengers.CLASSIFICATION_METRICS_SQL),
+    (examples.parse_libsvm_lines, examples.PARSE_LIBSVM_LINES_SQL),
+    (clicks.click_one_hot, clicks.CLICK_ONE_HOT_SQL),
+    (clicks.pr_auc, clicks.PR_AUC_SQL),
 ]
 
 
