@@ -159,7 +159,13 @@ def sgd_round(weights: DataFrame, occ: DataFrame, rows: DataFrame, eta: float, d
 
 def train_sparse_click(spark: SparkSession, data_dir: str, rounds: int = SGD_ROUNDS, eta: float = SGD_ETA,
                        decay: float = SGD_DECAY):
-    """Weights kept as a (feature_id, weight) table; held-out AUC after each round."""
+    """Weights kept as a (feature_id, weight) table; held-out AUC after each round.
+
+    Every round's weight table is kept (each is checkpointed); the held-out
+    lines are then scored by all rounds in one join on ``feature_id`` (each
+    line repeated once per round, a bounded expansion) and one AUC
+    aggregation grouped by round.
+    """
     data = cut_lineage(id_lines(spark, data_dir))
     occ = data.select("line_id", "part", F.explode("ids").alias("feature_id"))
     train_rows = data.where(F.col("part") == "train").select("line_id", "label")
@@ -168,11 +174,17 @@ def train_sparse_click(spark: SparkSession, data_dir: str, rounds: int = SGD_ROU
     test_occ = occ.where(F.col("part") == "test").drop("part")
     weights = spark.createDataFrame([], "feature_id bigint, weight double")
     n_train = train_rows.count()
-    history = []
+    versions = None
     for r in range(1, rounds + 1):
         weights = sgd_round(weights, train_occ, train_rows, eta, decay)
-        auc = M.roc_auc(line_scores(test_occ, weights, test_rows), "label", "score").first()["auc"]
-        history.append((r, n_train, auc))
+        tagged = weights.withColumn("round", F.lit(r))
+        versions = tagged if versions is None else versions.unionByName(tagged)
+    sums = test_occ.join(versions, "feature_id").groupBy("round", "line_id").agg(F.sum("weight").alias("z"))
+    per_round = test_rows.select("line_id", "label", F.explode(F.sequence(F.lit(1), F.lit(rounds))).alias("round"))
+    scored = per_round.join(sums, ["round", "line_id"], "left").withColumn(
+        "score", sigmoid(F.coalesce("z", F.lit(0.0))))
+    aucs = {r["round"]: r["auc"] for r in M.roc_auc(scored, "label", "score", group_by=["round"]).collect()}
+    history = [(r, n_train, aucs.get(r)) for r in range(1, rounds + 1)]
     return weights, history, data
 
 
