@@ -203,3 +203,31 @@ def test_streaming_queries_on_landed_tables(spark, sf001):
     last = final.agg(F.max("batch")).first()[0]
     w_ref = {r["index"]: r["weight"] for r in final.where(F.col("batch") == last).collect()}
     assert w_restart == pytest.approx(w_ref)
+
+
+def test_predictions_use_the_model_before_their_group(spark, scratch_dir):
+    rng = np.random.default_rng(9)
+    rows = []
+    for i in range(35):
+        x = rng.normal(size=2)
+        rows.append((3000 + i, "stream_points", T0, f"({x @ [2.0, -1.0]:.4f},[{x[0]:.4f},{x[1]:.4f}])"))
+    land(spark, f"{scratch_dir}/in", "example_lines", rows, EX_SCHEMA, 2)
+    from bidframe.sources import lines
+    s = stream_table(spark, f"{scratch_dir}/in", "example_lines", maxFilesPerTrigger=1)
+    stream = lines.parse_labeled_point(s.select("line_id", "line")).select("line_id", "label", F.col("features").alias("x"))
+    fold = GroupFold(spark, f"{scratch_dir}/fold", "line_id", 10, sgd_update(2, 0.1, 50, "plain", 0.0),
+                     init={"w": [0.0, 0.0]}, predict=True)
+    fold.run(stream)
+    fold.flush()
+    weights = {}
+    for r in fold.read("weights").collect():
+        weights.setdefault(r["group_id"], [0.0, 0.0])[r["index"]] = r["weight"]
+    groups = {r["line_id"]: r["group_id"] for r in fold.read("groups").collect()}
+    xs = {3000 + i: [float(v) for v in line.split("[")[1].rstrip("])").split(",")] for i, (*_, line) in enumerate(rows)}
+    preds = fold.read("predictions").collect()
+    assert len(preds) == 35
+    for r in preds:
+        g = groups[r["line_id"]]
+        assert r["model_version"] == g - 1
+        w = weights.get(g - 1, [0.0, 0.0])
+        assert r["prediction"] == pytest.approx(float(np.dot(xs[r["line_id"]], w)))
