@@ -31,6 +31,19 @@ def _range_partitions(df: DataFrame) -> int:
     return max(1, n)
 
 
+MIN_ROWS_PER_RANGE = 10_000
+MAX_ROWS_PER_RANGE = 1_000_000
+
+
+def ranges_for(df: DataFrame, rows: int) -> int:
+    """Range partitions for ``rows`` rows: the session's shuffle partition
+    count, but no fewer than ~10k and no more than ~1M rows per range."""
+    base = _range_partitions(df)
+    most = max(1, -(-rows // MIN_ROWS_PER_RANGE))
+    least = max(1, -(-rows // MAX_ROWS_PER_RANGE))
+    return max(least, min(base, most))
+
+
 def with_row_index(
     df: DataFrame, order_by: Sequence[str | Column], name: str = "row_index", partitions: int | None = None
 ) -> DataFrame:
@@ -134,7 +147,7 @@ def quota_split(
             expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
         last = parts[-1][0]
         return df.withColumn(name, F.lit(last) if expr is None else expr.otherwise(F.lit(last)))
-    ranked = with_row_index(df.withColumn("_u", u), ["_u", key], name="_rank")
+    ranked = with_row_index(df.withColumn("_u", u), ["_u", key], name="_rank", partitions=ranges_for(df, n))
     expr = None
     cum = 0.0
     for label, frac in parts[:-1]:
@@ -151,7 +164,7 @@ def head_split(df: DataFrame, order_by: Sequence[str], fraction: float, name: st
     """Leading ``floor(fraction·n)`` rows in ``order_by`` order are 'test', the rest 'train'."""
     n = df.count()
     cut = int(fraction * n)
-    idx = with_row_index(df, order_by, name="_pos")
+    idx = with_row_index(df, order_by, name="_pos", partitions=ranges_for(df, n))
     return idx.withColumn(name, F.when(F.col("_pos") < cut, "test").otherwise("train")).drop("_pos")
 
 
