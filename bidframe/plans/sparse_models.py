@@ -33,10 +33,13 @@ SGD_ROUNDS = 10
 TOP_WEIGHTS = 10
 
 
-def _libsvm_split(spark: SparkSession, data_dir: str, dataset: str, salt: str, parts, job: str):
+def _libsvm_split(spark: SparkSession, data_dir: str, dataset: str, salt: str, parts, job: str, folds: int = 0):
     parsed = lines.parse_libsvm(examples(spark, data_dir, dataset))
     size = parsed.select("size").first()["size"] if parsed.take(1) else 0
     split = quota_split(parsed, "line_id", salt, parts)
+    if folds:
+        # Cross-validation folds as a keyed function of the line, independent of partitioning.
+        split = split.withColumn("fold", F.pmod(F.xxhash64("line_id", F.lit(salt)), F.lit(folds)).cast("int"))
     vecs = to_ml_vectors(spark, split, size, f"{run_dir(spark, job)}/libsvm")
     return vecs, size
 
@@ -53,12 +56,15 @@ def fit_regression_tree(train: DataFrame, max_depth: int = TREE_DEPTH, folds: in
             .addGrid(tree.minInstancesPerNode, [1, 5]).build())
     cv = CrossValidator(estimator=tree, estimatorParamMaps=grid, evaluator=RegressionEvaluator(metricName="mse"),
                         numFolds=folds, seed=seed, parallelism=4)
+    if "fold" in train.columns:
+        cv = cv.setFoldCol("fold")
     return cv.fit(train).bestModel
 
 
 def libsvm_regression_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variance regression tree (depth at most 5) on a 70% split; error measures on the other 30%."""
-    vecs, _ = _libsvm_split(spark, data_dir, "svm_regress", "tree-split", [("train", 0.7), ("test", 0.3)], "svm_tree")
+    vecs, _ = _libsvm_split(spark, data_dir, "svm_regress", "tree-split", [("train", 0.7), ("test", 0.3)], "svm_tree",
+                            folds=3)
     vecs = vecs.cache()
     model = fit_regression_tree(vecs.where(F.col("part") == "train"))
     model.write().overwrite().save(f"{run_dir(spark, 'svm_tree_model')}/model")

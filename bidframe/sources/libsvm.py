@@ -16,18 +16,19 @@ def libsvm_text(parsed: DataFrame) -> DataFrame:
     pairs = F.transform(F.arrays_zip("indices", "values"),
                         lambda z: F.concat((z["indices"] + 1).cast("string"), F.lit(":"), z["values"].cast("string")))
     return parsed.select(F.concat_ws(" ", F.col("label").cast("string"), F.array_join(pairs, " ")).alias("value"),
-                         *[c for c in parsed.columns if c == "part"])
+                         *[c for c in parsed.columns if c in ("part", "fold")])
 
 
 def to_ml_vectors(spark: SparkSession, parsed: DataFrame, size: int, path: str) -> DataFrame:
     """Rows of ``parse_libsvm`` (with an optional ``part`` column) as label/features vectors.
 
-    With a ``part`` column the text is partitioned by it and the returned
-    frame carries ``part`` back as a partition column.
+    With ``part`` (and ``fold``) columns the text is partitioned by them and
+    the returned frame carries them back as partition columns.
     """
     text = libsvm_text(parsed)
     writer = text.write.mode("overwrite")
-    if "part" in text.columns:
-        writer = writer.partitionBy("part")
+    keys = [c for c in ("part", "fold") if c in text.columns]
+    if keys:
+        writer = writer.partitionBy(*keys)
     writer.text(path)
     return spark.read.format("libsvm").option("numFeatures", size).load(path)
