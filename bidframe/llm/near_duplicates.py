@@ -9,13 +9,14 @@ reaches ``percent``.  The join never compares all pairs:
    rarest first; sets that are similar enough must share one of their first
    few n-grams (prefix filter), so only those are shuffled;
 3. sizes (length filter) and the positions of the shared n-gram (positional
-   filter) discard most pairs; counts of the n-grams in 32 hash ranges bound
+   filter) discard most pairs; counts of the n-grams in 64 hash ranges bound
    the possible overlap of the rest (suffix filter);
 4. each surviving pair is verified once on the full sets.
 
-Classes that already belong together need no further comparison.  So a few
-passes first link neighbours within each n-gram, which joins even thousands of
-near copies at linear cost, and a last pass compares whatever is still apart.
+Classes that already belong together need no further comparison.  So three
+linear passes come first: each set is compared with its neighbours in size
+within an n-gram, then twice with the n-gram's best-linked member, which joins
+even thousands of near copies.  A last pass compares all that is still apart.
 
 Defined results: null, empty and blank texts have an empty set and link with
 nothing; rows that repeat a ``doc_id`` are each judged by their own text; extra
@@ -37,8 +38,9 @@ from bidframe.session import cut_lineage, run_dir
 from bidframe.sources.tables import read_table
 
 FREQUENCY_CELLS = 1 << 18
-RANGES = 32
-LINEAR_PASSES = 3
+RANGES = 64
+WANTED_BITS = 1 << 24
+NEIGHBOURS = 3
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
@@ -86,16 +88,16 @@ def _describe(docs: DataFrame, width: int) -> DataFrame:
                 batch.column(0),
                 pa.array([_fingerprint(g) if len(g) else None for g in sets], pa.int64()),
                 pa.array([len(g) for g in sets], pa.int64()),
-                pa.array([np.bincount((g >> np.uint64(59)).astype(np.int64), minlength=RANGES).astype("<u4").tobytes()
-                          for g in sets], pa.binary()),
+                pa.array([np.bincount((g >> np.uint64(58)).astype(np.int64), minlength=RANGES).astype(np.int32)
+                          for g in sets], pa.list_(pa.int32())),
                 pa.nulls(len(sets), pa.list_(pa.int32())),
             ], names=names)
         yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
-                                          pa.nulls(1, pa.binary()), pa.array([seen], pa.list_(pa.int32()))], names=names)
+                                          pa.nulls(1, pa.list_(pa.int32())), pa.array([seen], pa.list_(pa.int32()))], names=names)
 
     names = ["doc_id", "set_id", "n_shingles", "ranges", "frequencies"]
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, set_id long, n_shingles long, ranges binary, frequencies array<int>")
+        describe, "doc_id long, set_id long, n_shingles long, ranges array<int>, frequencies array<int>")
 
 
 def _least_overlap(a: Column, b: Column, percent: int) -> Column:
@@ -136,46 +138,61 @@ def _can_match(a: dict[str, Column], b: dict[str, Column], percent: int) -> Colu
             & (left >= _least_overlap(a["size"], b["size"], percent)))
 
 
-def _verified(pairs: DataFrame, ranges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Suffix filter, then the exact overlap of each pair of sets."""
+def _ranges_allow(percent: int) -> Column:
+    """Suffix filter: no more n-grams can be shared than fit in the smaller count of every hash range."""
+    shared = F.aggregate(F.zip_with("a_ranges", "b_ranges", lambda x, y: F.least(x, y)), F.lit(0).cast("int"), lambda s, x: s + x)
+    size = F.aggregate("a_ranges", F.lit(0).cast("int"), lambda s, x: s + x) + F.aggregate(
+        "b_ranges", F.lit(0).cast("int"), lambda s, x: s + x)
+    return (100 + percent) * shared >= percent * size
 
-    def side(table: DataFrame, value: str, name: str) -> DataFrame:
-        return table.select(F.col("set_id").alias(name), F.col(value).alias(f"{name}_{value}"))
 
-    def keep(width: str, kind: str):
-        def check(batches):
-            for batch in batches:
-                left, right = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-                good = []
-                for x, y in zip(left, right, strict=True):
-                    x, y = np.frombuffer(x, width), np.frombuffer(y, width)
-                    if kind == "ranges":
-                        size, shared = int(x.sum()) + int(y.sum()), int(np.minimum(x, y).sum())
-                    else:
-                        size, shared = len(x) + len(y), len(np.intersect1d(x, y, assume_unique=True))
-                    good.append((100 + percent) * shared >= percent * size)
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(good, pa.bool_()))
-        return check
+def _with_sides(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
+    for name in ("a", "b"):
+        pairs = pairs.join(table.select(F.col("set_id").alias(name), F.col(value).alias(f"{name}_{value}")), name)
+    return pairs.select("a", "b", f"a_{value}", f"b_{value}")
 
-    for table, value, width in ((ranges, "ranges", "<u4"), (sets, "grams", "<u8")):
-        pairs = (pairs.join(side(table, value, "a"), "a").join(side(table, value, "b"), "b")
-                 .select("a", "b", f"a_{value}", f"b_{value}").mapInArrow(keep(width, value), "a long, b long"))
-    return pairs
 
+def _same_enough(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar enough."""
 
-def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """The full sets of the classes that have a possible partner; ``wanted`` names one document of each."""
+    def check(batches):
+        for batch in batches:
+            good = []
+            for x, y in zip(batch.column(2), batch.column(3), strict=True):
+                x, y = np.frombuffer(x.as_buffer(), "<u8"), np.frombuffer(y.as_buffer(), "<u8")
+                shared = len(np.intersect1d(x, y, assume_unique=True))
+                good.append((100 + percent) * shared >= percent * (len(x) + len(y)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(good, pa.bool_()))
+
+    return _with_sides(pairs, sets, "grams").mapInArrow(check, "a long, b long")
+
+
+def _sets_of(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """The full sets of all classes named in ``pairs``.
+
+    The texts are read again rather than shuffled.  A bitmap of fixed size tells
+    the tasks which sets are asked for; where it errs, a set too many is
+    returned and finds no pair.
+    """
+    cell = F.pmod("set_id", F.lit(WANTED_BITS)) + 1
+    parts = (pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
+             .groupBy(F.bitmap_bucket_number(cell).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits")))
+    bits = np.zeros(WANTED_BITS // 8, np.uint8)
+    for part, found in parts.toLocalIterator():
+        bits[(part - 1) * len(found) : part * len(found)] = np.frombuffer(found, np.uint8)
+    wanted = docs.sparkSession.sparkContext.broadcast(bits)
 
     def full(batches):
+        asked = wanted.value
         for _, sets in _batches_of_sets(batches, 0, width):
-            sets = [g for g in sets if len(g)]
-            yield pa.RecordBatch.from_arrays([pa.array([_fingerprint(g) for g in sets], pa.int64()),
-                                              pa.array([g.astype("<u8").tobytes() for g in sets], pa.binary())],
+            ids = [_fingerprint(g) if len(g) else None for g in sets]
+            found = [(i, g) for i, g in zip(ids, sets, strict=True)
+                     if i is not None and asked[(i % WANTED_BITS) >> 3] >> (i % 8) & 1]
+            yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in found], pa.int64()),
+                                              pa.array([g.astype("<u8").tobytes() for _, g in found], pa.binary())],
                                              names=["set_id", "grams"])
 
-    ids = wanted.select(F.col("first_doc").alias("_wanted")).distinct()
-    texts = docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("_wanted")), "left_semi")
-    return texts.select("text").mapInArrow(full, "set_id long, grams binary").dropDuplicates(["set_id"])
+    return docs.select("text").mapInArrow(full, "set_id long, grams binary").dropDuplicates(["set_id"])
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -193,26 +210,22 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     table = np.zeros(FREQUENCY_CELLS, np.int64)
     table[counts["cell"]] = counts["n"]
     members = described.where("frequencies is null").select("doc_id", "set_id", "n_shingles", "ranges")
-    classes = members.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"), F.first("ranges").alias("ranges"))
+    classes = stored(members.where("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("first_doc"), F.first("ranges").alias("ranges")), "classes")
 
     frequencies = spark.sparkContext.broadcast(table)
     in_gram = Window.partitionBy("gram").orderBy("size", "set_id")
     entries = _prefixes(docs, frequencies, width, percent)
     near = lambda step: F.coalesce(step("set_id").over(in_gram) != F.col("set_id"), F.lit(False))
-    shared = stored(entries.withColumn("others", near(F.lag) | near(F.lead)).where("others").drop("others"), "shared")
-
-    links, sets, roots = None, None, None
-    for step in range(LINEAR_PASSES + 1):
-        groups = shared if roots is None else _apart(shared, roots)
-        if step < LINEAR_PASSES:
-            pairs = _neighbours(groups, step, percent)
-        else:
-            pairs = _all_apart(groups, percent)
-        pairs = stored(pairs.distinct(), f"pairs{step}")
-        if sets is None:
-            possible = shared.select("set_id").distinct().join(classes, "set_id")
-            sets = stored(_sets_of(docs, possible, width), "sets")
-        found = stored(_verified(pairs, classes, sets, percent), f"links{step}")
+    groups = stored(entries.withColumn("others", near(F.lag) | near(F.lead)).where("others").drop("others"), "shared")
+
+    links = roots = None
+    for step, candidates in enumerate((_neighbours, _with_hub, _with_hub, _all_apart)):
+        if roots is not None:
+            groups = stored(_apart(groups, roots), f"apart{step}")
+        pairs = candidates(groups, classes, links, percent).distinct()
+        pairs = stored(_with_sides(pairs, classes, "ranges").where(_ranges_allow(percent)).select("a", "b"), f"pairs{step}")
+        found = stored(_same_enough(pairs, _sets_of(docs, pairs, width), percent), f"links{step}")
         links = found if links is None else links.unionByName(found)
         roots = stored(connected(links), f"roots{step}")
     joined = (classes.select("set_id", "first_doc").join(roots.withColumnRenamed("node", "set_id"), "set_id")
@@ -225,36 +238,47 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _apart(shared: DataFrame, roots: DataFrame) -> DataFrame:
-    """Entries of n-grams whose sets are not all in one group yet, with the group of each."""
-    grouped = shared.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    mixed = grouped.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("gram")
-    return grouped.join(mixed, "gram", "left_semi")
+def _apart(groups: DataFrame, roots: DataFrame) -> DataFrame:
+    """Entries of the n-grams whose sets are not all in one group yet, with the group (root) of each."""
+    everyone = Window.partitionBy("gram")
+    return (groups.drop("root").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+            .withColumn("root", F.coalesce("root", "set_id"))
+            .withColumn("apart", F.min("root").over(everyone) < F.max("root").over(everyone)).where("apart").drop("apart"))
+
+
+_ENTRY = ("set_id", "size", "place")
+
+
+def _pair(other: str) -> list[Column]:
+    return [F.least("set_id", f"{other}.set_id").alias("a"), F.greatest("set_id", f"{other}.set_id").alias("b")]
+
+
+def _neighbours(groups: DataFrame, classes: DataFrame, links: DataFrame | None, percent: int) -> DataFrame:
+    """Each set with the few next smaller ones of its n-gram."""
+    w = Window.partitionBy("gram").orderBy("size", "set_id")
+    last = F.array(*[F.lag(F.struct(*_ENTRY), k).over(w) for k in range(1, NEIGHBOURS + 1)])
+    rows = groups.select(*_ENTRY, last.alias("others")).select(*_ENTRY, F.explode("others").alias("other")).where("other is not null and other.set_id <> set_id")
+    return rows.where(_can_match({c: F.col(c) for c in _ENTRY}, {c: F.col(f"other.{c}") for c in _ENTRY}, percent)).select(*_pair("other"))
 
 
-def _neighbours(groups: DataFrame, step: int, percent: int) -> DataFrame:
-    """Each set with the next one of its n-gram: by size at first, then in an order of its own for every pass."""
-    order = [F.col("size"), F.col("set_id")] if step == 0 else [F.xxhash64("set_id", F.lit(step))]
-    w = Window.partitionBy("gram").orderBy(*order)
-    columns = ["set_id", "size", "place"] + (["root"] if "root" in groups.columns else [])
-    rows = groups.select(*columns, F.lag(F.struct(*columns)).over(w).alias("last")).where("last is not null")
-    here = {c: F.col(c) for c in columns}
-    last = {c: F.col(f"last.{c}") for c in columns}
-    apart = here["root"] != last["root"] if "root" in here else here["set_id"] != last["set_id"]
-    return rows.where(apart & _can_match(here, last, percent)).select(
-        F.least("set_id", "last.set_id").alias("a"), F.greatest("set_id", "last.set_id").alias("b"))
+def _with_hub(groups: DataFrame, classes: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """Each set with the member of its n-gram that has most links, unless they belong together already."""
+    degrees = links.select(F.explode(F.array("a", "b")).alias("set_id")).groupBy("set_id").agg(F.count("*").alias("degree"))
+    known = groups.join(degrees, "set_id", "left").withColumn("degree", F.coalesce("degree", F.lit(0)))
+    rows = known.withColumn("hub", F.max(F.struct("degree", *_ENTRY, "root")).over(Window.partitionBy("gram"))).where("root <> hub.root")
+    return rows.where(_can_match({c: F.col(c) for c in _ENTRY}, {c: F.col(f"hub.{c}") for c in _ENTRY}, percent)).select(*_pair("hub"))
 
 
-def _all_apart(groups: DataFrame, percent: int) -> DataFrame:
+def _all_apart(groups: DataFrame, classes: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """All possible pairs from different groups: members outside an n-gram's largest group against everyone else."""
     sizes = groups.groupBy("gram", "root").agg(F.count("*").alias("n"))
     major = sizes.groupBy("gram").agg(F.max_by("root", F.struct("n", "root")).alias("major"))
-    minor = groups.join(major, "gram").where("root <> major").select(
-        "gram", *[F.col(c).alias(f"m_{c}") for c in ("set_id", "size", "place", "root")])
-    here = {c: F.col(c) for c in ("set_id", "size", "place", "root")}
-    other = {c: F.col(f"m_{c}") for c in here}
-    return (groups.join(minor, "gram").where((F.col("root") != F.col("m_root")) & _can_match(here, other, percent))
-            .select(F.least("set_id", "m_set_id").alias("a"), F.greatest("set_id", "m_set_id").alias("b")))
+    known = groups.join(classes.select("set_id", "ranges"), "set_id")
+    minor = known.join(major, "gram").where("root <> major").select(
+        "gram", F.struct(*_ENTRY, "root").alias("other"), F.col("ranges").alias("b_ranges"))
+    possible = (F.col("root") != F.col("other.root")) & _can_match(
+        {c: F.col(c) for c in _ENTRY}, {c: F.col(f"other.{c}") for c in _ENTRY}, percent) & _ranges_allow(percent)
+    return known.withColumnRenamed("ranges", "a_ranges").join(minor, "gram").where(possible).select(*_pair("other"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
