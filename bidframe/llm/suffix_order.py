@@ -57,7 +57,8 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
                 at[front], at[here] = p, other
                 place[p], place[other] = front, here
             for old, front in fronts.items():
-                size[front], size[old] = old + size[old] - front, front - old
+                if front > old:
+                    size[front], size[old] = old + size[old] - front, front - old
             for p in moved:
                 group[p] = fronts[group[p]]
 
