@@ -13,3 +13,8 @@ def plain_number(c: Column) -> Column:
     return F.when(s.contains("E"), plain).otherwise(s)
 
 
+
+
+def number(c: Column) -> Column:
+    """The double a decimal text stands for, else null; suffixes as in ``1d`` and words like ``Infinity`` are no numbers."""
+    return F.when(c.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), c.try_cast("double"))

@@ -9,7 +9,6 @@ reaches the driver, a size bounded by the partition count.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -120,44 +119,31 @@ def running_sums(
     return out.drop(_PID, *[f"_l_{v}" for v in values], *[f"_o_{v}" for v in values])
 
 
-EXACT_QUOTA_LIMIT = 10_000_000
+def _part_below(value: Column, parts: Sequence[tuple[str, float]]) -> Column:
+    expr, limit = F.lit(parts[-1][0]), sum(fraction for _, fraction in parts[:-1])
+    for label, fraction in reversed(parts[:-1]):
+        expr = F.when(value < F.lit(round(limit, 12)), F.lit(label)).otherwise(expr)
+        limit -= fraction
+    return expr
 
 
-def quota_split(
-    df: DataFrame, key: str, salt: str, parts: Sequence[tuple[str, float]], name: str = "part",
-    exact_below: int = EXACT_QUOTA_LIMIT,
-) -> DataFrame:
-    """Deterministic split of rows into named parts by a keyed uniform of ``key``.
-
-    Which row lands where depends only on the keys present and the salt, never
-    on partitioning or row order.  Below ``exact_below`` rows the keys are
-    ranked by ``uniform(key, salt)`` (then by key) and the ranking is cut at
-    the cumulative fractions, so each part's size is exact up to rounding.
-    At larger sizes the uniform is compared with the cumulative fractions
-    directly: no sort is needed and the shares deviate from the targets by
-    about ``1/√n`` (under 0.05 percentage points at ten million rows).
+def keyed_split(df: DataFrame, key: str, salt: str, parts: Sequence[tuple[str, float]], name: str = "part") -> DataFrame:
+    """Adds each row's part, a function of its key and the salt alone.
+
+    No other row matters, so a row never changes part when a table grows.
+    Shares deviate from the fractions by about ``1/sqrt(n)``.
     """
-    n = df.count()
-    u = uniform(key, salt)
-    if n >= exact_below:
-        expr, cum = None, 0.0
-        for label, frac in parts[:-1]:
-            cum += frac
-            cond = u < F.lit(cum)
-            expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-        last = parts[-1][0]
-        return df.withColumn(name, F.lit(last) if expr is None else expr.otherwise(F.lit(last)))
-    ranked = with_row_index(df.withColumn("_u", u), ["_u", key], name="_rank", partitions=ranges_for(df, n))
-    expr = None
-    cum = 0.0
-    for label, frac in parts[:-1]:
-        cum += frac
-        cut = int(math.floor(cum * n + 0.5))
-        cond = F.col("_rank") < F.lit(cut)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    last = parts[-1][0]
-    expr = F.lit(last) if expr is None else expr.otherwise(F.lit(last))
-    return ranked.withColumn(name, expr).drop("_u", "_rank")
+    return df.withColumn(name, _part_below(uniform(key, salt), parts))
+
+
+def numbered_split(df: DataFrame, key: str, salt: str, parts: Sequence[tuple[str, float]], name: str = "part") -> DataFrame:
+    """``keyed_split`` for ids that run without gaps and fractions in whole tenths.
+
+    Each ten neighbouring ids are dealt to the ten tenths, turned by a keyed
+    offset, so every ten ids hold the exact shares.
+    """
+    turn = F.floor(uniform(F.floor(F.col(key) / 10).cast("long"), salt) * 10)
+    return df.withColumn(name, _part_below(F.pmod(F.col(key) + turn, F.lit(10)) / 10 + 0.05, parts))
 
 
 def head_split(df: DataFrame, order_by: Sequence[str], fraction: float, name: str = "part") -> DataFrame:

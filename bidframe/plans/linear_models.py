@@ -202,7 +202,7 @@ def plain_logistic_accuracy(spark: SparkSession, data_dir: str) -> float:
 def multinomial_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multi-class logistic model on z-scored digits; predictions for the 20% hold-out."""
     dg = labeled(spark, data_dir, "digits")
-    split = O.quota_split(dg, "line_id", "digits-split", [("train", 0.8), ("test", 0.2)])
+    split = O.keyed_split(dg, "line_id", "digits-split", [("train", 0.8), ("test", 0.2)])
     split = cut_lineage(split)
     train = split.where(F.col("part") == "train")
     means, sds = fit_standardizer(train, "features", ddof=1)

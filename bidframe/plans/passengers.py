@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bidframe.models import trees
 from bidframe.operators.features import bucketize
 from bidframe.operators.metrics import classification_metrics as _classification_metrics
-from bidframe.operators.ordering import quota_split
+from bidframe.operators.ordering import keyed_split
 from bidframe.session import run_dir
 from bidframe.sources.delimited import PASSENGER_FIELDS, parse_quoted_csv
 from bidframe.sources.sinks import write_delimited
@@ -67,7 +67,7 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def _tree_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     p = passenger_features(spark, data_dir).where(F.col("id").isNotNull() & F.col("label").isNotNull()
                                                   & F.col("pclass_code").between(0, 2))
-    split = quota_split(p, "id", "passenger-split", [("train", 0.7), ("test", 0.3)])
+    split = keyed_split(p, "id", "passenger-split", [("train", 0.7), ("test", 0.3)])
     return trees.nominal_features(split, TREE_FEATURES, TREE_LEVELS, TREE_NAMES)
 
 

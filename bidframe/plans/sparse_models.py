@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bidframe.functions.vectors import sigmoid
 from bidframe.operators import metrics as M
-from bidframe.operators.ordering import head_split, quota_split
+from bidframe.operators.ordering import head_split, keyed_split
 from bidframe.plans.examples import examples
 from bidframe.session import cut_lineage, run_dir
 from bidframe.sources import lines
@@ -36,7 +36,7 @@ TOP_WEIGHTS = 10
 def _libsvm_split(spark: SparkSession, data_dir: str, dataset: str, salt: str, parts, job: str, folds: int = 0):
     parsed = lines.parse_libsvm(examples(spark, data_dir, dataset))
     size = parsed.select("size").first()["size"] if parsed.take(1) else 0
-    split = quota_split(parsed, "line_id", salt, parts)
+    split = keyed_split(parsed, "line_id", salt, parts)
     if folds:
         # Cross-validation folds as a keyed function of the line, independent of partitioning.
         split = split.withColumn("fold", F.pmod(F.xxhash64("line_id", F.lit(salt)), F.lit(folds)).cast("int"))

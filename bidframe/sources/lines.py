@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidframe.functions.text import number
+
 WS = r"\s+"
 
 
@@ -26,7 +28,7 @@ def clean_lines(df: DataFrame, line: str = "line", comment: str | None = "#") ->
 
 def _numbers(parts):
     """array<string> -> array<double>; null if any item is not a number."""
-    nums = F.transform(parts, lambda x: x.try_cast("double"))
+    nums = F.transform(parts, number)
     ok = F.forall(nums, lambda x: x.isNotNull())
     return F.when(ok & (F.size(parts) > 0), nums)
 
@@ -42,9 +44,9 @@ def parse_libsvm(df: DataFrame, key: str = "line_id", line: str = "line") -> Dat
     pairs = F.slice(parts, 2, 1 << 30)
     parsed = c.select(
         F.col(key),
-        F.element_at(parts, 1).try_cast("double").alias("label"),
+        number(F.element_at(parts, 1)).alias("label"),
         F.transform(pairs, lambda p: F.substring_index(p, ":", 1).try_cast("int") - 1).alias("indices"),
-        F.transform(pairs, lambda p: F.substring_index(p, ":", -1).try_cast("double")).alias("values"),
+        F.transform(pairs, lambda p: number(F.substring_index(p, ":", -1))).alias("values"),
     ).where(
         F.col("label").isNotNull()
         & F.forall("indices", lambda x: x.isNotNull() & (x >= 0))
@@ -69,7 +71,7 @@ def parse_feature_ids(df: DataFrame, key: str = "line_id", line: str = "line") -
     parts = F.split(F.col(line), WS)
     ids = F.transform(F.slice(parts, 2, 1 << 30), lambda p: F.substring_index(p, ":", 1).try_cast("bigint"))
     return c.select(
-        F.col(key), F.element_at(parts, 1).try_cast("double").alias("label"), ids.alias("ids")
+        F.col(key), number(F.element_at(parts, 1)).alias("label"), ids.alias("ids")
     ).where(F.col("label").isNotNull() & F.forall("ids", lambda x: x.isNotNull()))
 
 
@@ -124,7 +126,7 @@ def parse_labeled_point(df: DataFrame, key: str = "line_id", line: str = "line")
     v = F.regexp_extract(F.col(line), r"^\(\s*([^,\[\]]+)\s*,\s*\[([^\]]*)\]\s*\)$", 2)
     nums = _numbers(F.split(F.trim(v), r"\s*,\s*"))
     return c.select(
-        F.col(key), F.trim(m).try_cast("double").alias("label"), nums.alias("features")
+        F.col(key), number(m).alias("label"), nums.alias("features")
     ).where(F.col("label").isNotNull() & F.col("features").isNotNull())
 
 
@@ -138,7 +140,7 @@ def parse_ratings(df: DataFrame, key: str = "event_seq", line: str = "line") ->
         F.col(key),
         F.when(user.rlike(r"^[+-]?\d+$"), user.try_cast("int")).alias("user_id"),
         F.when(item.rlike(r"^[+-]?\d+$"), item.try_cast("int")).alias("item_id"),
-        F.trim(parts[2]).try_cast("double").alias("rating"),
+        number(parts[2]).alias("rating"),
         F.size(parts).alias("_n"),
     ).where(
         (F.col("_n") == 3) & F.col("user_id").isNotNull() & F.col("item_id").isNotNull()

@@ -18,14 +18,20 @@ def test_row_index_is_contiguous_in_order(spark, parts):
     assert out == expect
 
 
-def test_quota_split_exact_and_deterministic(spark):
-    df = spark.createDataFrame([(i,) for i in range(1003)], "line_id long")
+@pytest.mark.parametrize("split", [O.keyed_split, O.numbered_split])
+def test_splits_depend_on_the_row_alone(spark, split):
     parts = [("train", 0.8), ("validation", 0.1), ("test", 0.1)]
-    a = {r["line_id"]: r["part"] for r in O.quota_split(df, "line_id", "s", parts).collect()}
-    b = {r["line_id"]: r["part"] for r in O.quota_split(df.repartition(5), "line_id", "s", parts).collect()}
-    assert a == b
-    counts = {p: sum(1 for v in a.values() if v == p) for p, _ in parts}
-    assert counts == {"train": 802, "validation": 101, "test": 100}
+
+    def result(n):
+        df = spark.range(n).withColumnRenamed("id", "line_id").repartition(5)
+        return {r["line_id"]: r["part"] for r in split(df, "line_id", "s", parts).collect()}
+
+    few, many = result(1003), result(20000)
+    assert few == {i: many[i] for i in range(1003)}
+    for part, fraction in parts:
+        assert abs(sum(p == part for p in many.values()) / 20000 - fraction) < 0.01
+        if split is O.numbered_split:
+            assert abs(sum(p == part for p in few.values()) / 1003 - fraction) < 0.004
 
 
 def test_running_sums_by_group(spark):
@@ -50,14 +56,3 @@ def test_head_split_and_balance(spark):
     assert len(pos) == 34 and len(neg) == 34 and len({r["line_id"] for r in bal}) == 68
     again = {r["line_id"] for r in O.balance_classes(df.repartition(4), "label", "line_id").collect()}
     assert again == {r["line_id"] for r in bal}
-
-
-def test_quota_split_large_mode_is_keyed_and_close(spark):
-    df = spark.range(20000).withColumnRenamed("id", "line_id")
-    parts = [("train", 0.8), ("validation", 0.1), ("test", 0.1)]
-    a = {r["line_id"]: r["part"] for r in O.quota_split(df, "line_id", "s", parts, exact_below=1).collect()}
-    b = {r["line_id"]: r["part"] for r in O.quota_split(df.repartition(7), "line_id", "s", parts,
-                                                        exact_below=1).collect()}
-    assert a == b
-    share = sum(1 for v in a.values() if v == "train") / len(a)
-    assert abs(share - 0.8) < 0.01

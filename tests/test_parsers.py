@@ -63,3 +63,11 @@ def test_quoted_csv_unquotes_and_keeps_empty_fields(spark):
     assert out[0]["name"] == 'Doe, Mr. "Jo"'
     assert out[0]["age"] is None and out[0]["cabin"] is None and out[0]["embarked"] == "S"
     assert out[1]["age"] == "0.5" and out[1]["fare"] is None and out[1]["embarked"] is None
+
+
+def test_only_decimal_text_is_a_number(spark):
+    from bidframe.functions.text import number
+
+    texts = ["1d", "2f", "Infinity", "NaN", "", None, "1e3", " -2.5 ", ".5", "7."]  # made up for the test
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in rows.select(number(rows.t)).collect()] == [None] * 6 + [1000.0, -2.5, 0.5, 7.0]
