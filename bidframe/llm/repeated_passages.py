@@ -30,6 +30,7 @@ from bidframe.sources.tables import read_table
 
 LENGTH, ANCHOR = 50, 16
 WIDTH = LENGTH - ANCHOR + 1
+SIDE = WIDTH // 2
 BLOCK_BYTES = 1 << 16
 
 
@@ -74,6 +75,27 @@ def _filed(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id is not null").select("doc_id", "text_key", "text").mapInArrow(file, "doc_id long, text_key long, one long, two long")
 
 
+def _may_share(stretches: list[bytes], anchors: list[int]) -> np.ndarray:
+    """Marks stretches that could share a run with another one of their anchor.
+
+    A run reaches at least ``SIDE`` bytes beyond the anchor on one side, so two
+    stretches without equal bytes there on either side share none.
+    """
+    sizes = np.array([len(s) for s in stretches])
+    ends = np.cumsum(sizes)
+    raw, names = np.frombuffer(b"".join(stretches), np.uint8), np.array(anchors, np.int64).view(np.uint64)
+    at = np.arange(len(raw) - ANCHOR + 1)
+    owner = np.repeat(np.arange(len(sizes)), sizes)[: len(at)]
+    found = np.flatnonzero(((tb.span_hashes(raw, at, at + ANCHOR) >> np.uint64(24)) == names[owner]) & (at + ANCHOR <= ends[owner]))
+    owner, kept = owner[found], np.zeros(len(sizes), bool)
+    for a, b in ((found - SIDE, found + ANCHOR), (found, found + ANCHOR + SIDE)):
+        fits = (a >= ends[owner] - sizes[owner]) & (b <= ends[owner])
+        who = owner[fits]
+        _, group, count = np.unique(tb.span_hashes(raw, a[fits], b[fits]) ^ tb.mixed(names[who]), return_inverse=True, return_counts=True)
+        kept[who[count[group] > 1]] = True
+    return kept
+
+
 def _shared_runs(stretches: list[bytes], docs: list[int]) -> list[tuple[int, int, int]]:
     """Runs that a stretch of a smaller document has too, as (stretch, first byte, end) with neighbours joined."""
     sizes = np.array([len(s) for s in stretches])
@@ -132,7 +154,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         block, anchors, size = [], None, 0
 
         def found():
-            shared = _shared_runs([r[4] for r in block], [r[1] for r in block])
+            nonlocal block
+            block = [r for r, k in zip(block, _may_share([r[4] for r in block], [r[0] for r in block]), strict=True) if k]
+            shared = _shared_runs([r[4] for r in block], [r[1] for r in block]) if block else []
             columns = zip(*[(block[o][1], block[o][2], block[o][3] + a, block[o][3] + b) for o, a, b in shared], strict=True) if shared else [[]] * 4
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "text_key", "start", "end"])
 
