@@ -45,7 +45,3 @@ def sigmoid(z: Column) -> Column:
 def log1p_exp(z: Column) -> Column:
     """Overflow-safe log(1 + e^z)."""
     return F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
-
-
-def array_of(cols: Sequence[Column]) -> Column:
-    return F.array(*[c.cast("double") for c in cols])

@@ -28,6 +28,7 @@ class Loss:
     the mean is over those rows only, for evaluation),
     ``tobit`` (won rows ``−log φ((y − z)/s)``, lost rows ``−log Φ((z − y)/s)``).
     ``target``: if set, the model's label is ``label == target`` (one-vs-rest).
+    ``label``: name of the column to learn instead of the design's ``label``.
     ``mask``: name of a 0/1 column; rows with 0 are left out of this model.
     """
 
@@ -36,6 +37,7 @@ class Loss:
     mask: str | None = None
     flag: str | None = None
     sigma: float = 1.0
+    label: str | None = None
     params: dict = field(default_factory=dict)
 
 
@@ -137,7 +139,8 @@ def partial_sums(blocks, W, b, losses, width):
         y = block["y"]
         Z = block_margins(block, W, b)
         for k, spec in enumerate(losses):
-            yk = (y == spec.target).astype(float) if spec.target is not None else y
+            yk = block["cols"][spec.label].astype(float) if spec.label else y
+            yk = (yk == spec.target).astype(float) if spec.target is not None else yk
             flag = block["cols"][spec.flag] if spec.flag else None
             out = row_loss(spec.kind, Z[:, k], yk, flag, spec.sigma)
             lk, dz = out[0], out[1]

@@ -114,8 +114,3 @@ def daily_counts(df: DataFrame, date: Column, by: str, values: Sequence, names:
         F.count(F.lit(1)).alias("total"),
         *[F.count_if(F.col(by) == F.lit(v)).alias(n) for v, n in zip(values, names)],
     )
-
-
-def empty_positions(fields: Column, width: int) -> DataFrame | Column:
-    """Helper expression: per position, 1 when the field is empty text."""
-    return F.array(*[F.when(F.get(fields, i) == "", 1).otherwise(0) for i in range(width)])

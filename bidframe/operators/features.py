@@ -21,16 +21,6 @@ def build_vocabulary(items: DataFrame, keys: Sequence[str], name: str = "id", st
     return out.withColumn(name, F.col(name) + F.lit(start)) if start else out
 
 
-def lookup_ids(pairs: DataFrame, vocab: DataFrame, row_key: str, keys: Sequence[str], id_col: str = "id") -> DataFrame:
-    """Sorted distinct dictionary ids per row; pairs the dictionary lacks are dropped.
-
-    An equi-join on the exact key (no substring matching).  Rows whose pairs
-    all miss get an empty list when ``pairs`` carries every row key.
-    """
-    matched = pairs.join(vocab, list(keys), "inner")
-    return matched.groupBy(row_key).agg(F.array_sort(F.collect_set(id_col)).alias("indices"))
-
-
 def fit_standardizer(df: DataFrame, col: str, ddof: int = 1) -> tuple[list[float], list[float]]:
     """Per-coordinate mean and deviation of an ``array<double>`` column, one aggregate."""
     width = df.select(F.max(F.size(col))).first()[0] or 0

@@ -101,11 +101,6 @@ def log_loss_term(label: Column, p: Column, eps: float = LOG_LOSS_EPS) -> Column
     return F.when(label == 1, -F.ln(pc)).otherwise(-F.ln(F.lit(1.0) - pc))
 
 
-def clipped_log_loss_term(label: Column, p: Column, eps: float = LOG_LOSS_EPS) -> Column:
-    pc = F.least(F.greatest(p, F.lit(eps)), F.lit(1.0 - eps))
-    return F.when(label == 1, -F.ln(pc)).otherwise(-F.ln(F.lit(1.0) - pc))
-
-
 def censored_mae(df: DataFrame, label: str = "label", prediction: str = "prediction", censored: str = "censored") -> DataFrame:
     """Mean |prediction - label|; an overshoot on a censored row leaves sum and count."""
     used = ~(F.col(censored) & (F.col(prediction) > F.col(label)))

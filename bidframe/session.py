@@ -39,6 +39,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/bidframe/{job}/{uuid.uuid4().hex}"
 
 
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of a job over ``source``, the same in every run, so that a restarted job resumes from its state."""
+    return f"{checkpoint_root(spark)}/bidframe/{job}/{uuid.uuid5(uuid.NAMESPACE_URL, source.rstrip('/')).hex}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint: materializes ``df`` in the shared folder.
 

@@ -22,8 +22,3 @@ def parse_quoted_csv(df: DataFrame, fields: Sequence[str], line: str = "line") -
                                               "emptyValue": ""})
     out = df.select("*", parsed.alias("_r"))
     return out.select(*[c for c in df.columns], *[F.nullif(F.col(f"_r.`{f}`"), F.lit("")).alias(f) for f in fields])
-
-
-def split_tsv(df: DataFrame, line: str = "line") -> DataFrame:
-    """Tab-separated fields as ``array<string>``; empty fields stay as ''."""
-    return df.withColumn("fields", F.split(F.col(line), "\t", -1))

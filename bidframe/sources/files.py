@@ -9,13 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidframe.operators.ordering import with_row_index
 from bidframe.sources.delimited import parse_quoted_csv
 
 
 def read_lines(spark: SparkSession, path: str, key: str = "line_id") -> DataFrame:
-    """One row per line of a file or folder, with a stable id (file name and position)."""
-    df = spark.read.text(path).select(F.input_file_name().alias("_file"), F.col("value").alias("line"))
-    return df.select(F.xxhash64("_file", F.monotonically_increasing_id()).alias(key), "line")
+    """One row per line of a file or folder, numbered from 0 by file path and place in the file.
+
+    The numbers do not depend on how Spark splits the files.
+    """
+    df = spark.read.text(path).select(F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+                                      F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"))
+    return with_row_index(df, ["_file", "_block", "_row"], name=key).select(key, "line")
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",") -> DataFrame:

@@ -30,11 +30,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = F
     """The same table as a file stream.
 
     The file source needs a directory or a glob, so the table path is given as
-    a glob; new files landing beside it with the same prefix join the stream.
+    a glob; numbered files that land beside it (``name-17.parquet``) join the stream.
     As for batch scans, when the files present at start give fewer partitions
     than the default parallelism, micro-batches are spread round-robin.
     """
-    pattern = f"{data_dir.rstrip('/')}/{name}*.parquet"
+    pattern = f"{data_dir.rstrip('/')}/{name}{{,-[0-9]*}}.parquet"
     static = spark.read.parquet(pattern)
     reader = spark.readStream.schema(static.schema)
     for key, value in options.items():

@@ -13,6 +13,8 @@ id.  Merging a batch rewrites only the buckets the batch touches:
 Keeping the smallest ``msg_id`` is idempotent and order-free, so replaying a
 batch, or batches arriving in any order, leaves the same table.  A crash
 between steps is repaired on replay: a finished stage is published again.
+
+Several tasks write each bucket, one file each, so a bucket may outgrow a task.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from bidframe.streaming.ledger import BatchLedger, run_available
 
 BUCKETS = 64
+FILES_PER_BUCKET = 4
 
 
 def keep_first(rows: DataFrame, key: str, order: str) -> DataFrame:
@@ -35,11 +38,11 @@ def keep_first(rows: DataFrame, key: str, order: str) -> DataFrame:
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, root: str, key: str = "auction_id", order: str = "msg_id",
-                 buckets: int = BUCKETS):
+                 buckets: int = BUCKETS, files: int = FILES_PER_BUCKET):
         self.spark = spark
         self.root = root.rstrip("/")
         self.table = f"{self.root}/table"
-        self.key, self.order, self.buckets = key, order, buckets
+        self.key, self.order, self.buckets, self.files = key, order, buckets, files
         self.ledger = BatchLedger(spark, f"{self.root}/commits")
         self.staged = BatchLedger(spark, f"{self.root}/stages")
 
@@ -52,6 +55,9 @@ class KeyedTable:
     def _bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn("bucket", F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int"))
 
+    def _dealt(self, df: DataFrame) -> DataFrame:
+        return df.repartition("bucket", F.pmod(F.xxhash64(F.col(self.key), F.lit("file")), F.lit(self.files)))
+
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         if self.ledger.is_committed(batch_id):
             return
@@ -60,18 +66,21 @@ class KeyedTable:
             incoming = self._bucket(keep_first(batch.where(F.col(self.key).isNotNull()), self.key, self.order))
             incoming = incoming.persist()
             touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+            if not touched:
+                incoming.unpersist()
+                self.ledger.commit(batch_id, {})
+                return
             current = self.read()
-            if current is not None and touched:
+            if current is not None:
                 old = current.where(F.col("bucket").isin(touched)).select(*incoming.columns)
                 merged = self._bucket(keep_first(old.drop("bucket").unionByName(incoming.drop("bucket")),
                                                  self.key, self.order))
             else:
                 merged = incoming
-            # One task per bucket: each bucket folder gets one file.
-            merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(stage)
+            self._dealt(merged).write.mode("overwrite").partitionBy("bucket").parquet(stage)
             incoming.unpersist()
             self.staged.commit(batch_id, {"buckets": touched})
-        staged = self.spark.read.parquet(stage).repartition("bucket")
+        staged = self._dealt(self.spark.read.parquet(stage))
         staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket") \
             .parquet(self.table)
         self.ledger.commit(batch_id, {})

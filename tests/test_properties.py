@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidframe.models import gd
+from bidframe.operators.ordering import keyed_split
 from bidframe.operators import metrics as M
 
 
@@ -129,6 +130,11 @@ def test_tobit_improves_on_its_start(spark, sf001):
 def test_mixture_beats_mean_price(spark, sf001):
     from bidframe.plans import prices
     out = prices.winning_price_mixture(spark, sf001)
+    every = prices.distinct_auctions(spark, sf001)
+    held = keyed_split(every, "auction_id", "mixture-split", [("train", 0.8), ("test", 0.2)]).where("part = 'test'")
+    assert sorted(r[0] for r in out.select("auction_id").collect()) == sorted(r[0] for r in held.select("auction_id").collect())
+    rates = out.agg(F.avg("win_probability"), F.avg("is_win")).first()
+    assert rates[0] == pytest.approx(rates[1], abs=0.1)
     won = out.where(F.col("is_win") == 1.0)
     train_mean = prices.priced_auctions(spark, sf001).join(out.select("auction_id"), "auction_id", "left_anti") \
         .where(F.col("is_win") == 1.0).agg(F.avg("payingprice")).first()[0]

@@ -231,3 +231,40 @@ def test_predictions_use_the_model_before_their_group(spark, scratch_dir):
         assert r["model_version"] == g - 1
         w = weights.get(g - 1, [0.0, 0.0])
         assert r["prediction"] == pytest.approx(float(np.dot(xs[r["line_id"]], w)))
+
+
+def test_rows_behind_their_group_are_set_aside(spark, scratch_dir):
+    fold = GroupFold(spark, f"{scratch_dir}/fold", "line_id", 5)
+    rows = spark.range(20).withColumnRenamed("id", "line_id")
+    fold.handle(rows.where("line_id >= 10"), 0)
+    fold.handle(rows.where("line_id < 10"), 1)
+    fold.handle(spark.range(20, 25).withColumnRenamed("id", "line_id"), 2)
+    assert {r["line_id"]: r["group_id"] for r in fold.read("groups").collect()} == {i: i // 5 - 2 for i in range(10, 25)}
+    assert sorted(r["line_id"] for r in fold.read("late").collect()) == list(range(10))
+
+
+def test_upsert_takes_empty_batches_and_splits_buckets(spark, scratch_dir):
+    schema = "msg_id long, auction_id string"
+    table = KeyedTable(spark, f"{scratch_dir}/table", buckets=2)
+    table.merge(spark.createDataFrame([], schema), 0)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"  # else the few rows here would share one task
+    spark.conf.set(coalesce, "false")
+    try:
+        table.merge(spark.createDataFrame([(i, f"a{i}") for i in range(200)], schema), 1)
+    finally:
+        spark.conf.unset(coalesce)
+    table.merge(spark.createDataFrame([(7, None)], schema), 2)
+    assert table.ledger.committed() == {0, 1, 2} and table.read().count() == 200
+    files = table.read().select("bucket", F.input_file_name().alias("file")).distinct().groupBy("bucket").count().collect()
+    assert len(files) == 2 and all(r["count"] > 1 for r in files)
+
+
+def test_jobs_called_again_take_only_new_files(spark, scratch_dir):
+    from bidframe.plans import streams
+    rows = tumor_rows(230)
+    land(spark, f"{scratch_dir}/in", "example_lines", rows[:120], EX_SCHEMA, 1)
+    first = {r["line_id"]: r["group_id"] for r in streams.count_batches(spark, f"{scratch_dir}/in").collect()}
+    spark.createDataFrame(rows[120:], EX_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/in/example_lines-1.parquet")
+    again = {r["line_id"]: r["group_id"] for r in streams.count_batches(spark, f"{scratch_dir}/in").collect()}
+    kept = [i for i, _, _, line in rows if line]
+    assert len(first) == 100 and again == {key: i // 50 for i, key in enumerate(kept[:200])}
