@@ -21,7 +21,7 @@ def connected(links: DataFrame) -> DataFrame:
     seen = None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.hash("node", "root").cast("long"))).first()
-        if state == seen:
+        if state == seen or not state[0]:
             return edges.unionByName(edges.select(F.col("root").alias("node"), "root")).distinct()
         seen = state
         both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
@@ -33,3 +33,14 @@ def connected(links: DataFrame) -> DataFrame:
         edges = cut_lineage(large.join(near, "node").select(F.col("root").alias("node"), F.col("near").alias("root"))
                             .unionByName(near.select("node", F.col("near").alias("root")))
                             .where("node <> root").distinct())
+
+
+def with_links(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` as ``connected`` returns them, after more links: only whole groups are linked anew."""
+    for side in ("a", "b"):
+        known = roots.select(F.col("node").alias(side), F.col("root").alias("_root"))
+        links = links.join(known, side, "left").withColumn(side, F.coalesce("_root", side)).drop("_root")
+    merged = connected(links)
+    nodes = roots.unionByName(merged.select("node", F.col("node").alias("root"))).distinct()
+    return nodes.join(merged.select(F.col("node").alias("root"), F.col("root").alias("_into")), "root", "left").select(
+        "node", F.coalesce("_into", "root").alias("root"))

@@ -13,10 +13,10 @@ reaches ``percent``.  The join never compares all pairs:
    the possible overlap of the rest (suffix filter);
 4. each surviving pair is verified once on the full sets.
 
-Classes that already belong together need no further comparison.  So three
-linear passes come first: each set is compared with its neighbours in size
-within an n-gram, then twice with the n-gram's best-linked member, which joins
-even thousands of near copies.  A last pass compares all that is still apart.
+Classes that already belong together need no further comparison.  So two linear
+passes come first: each set is compared with its neighbours in size within an
+n-gram, then with the n-gram's best-linked member, which joins even thousands of
+near copies.  A last pass compares all that is still apart.
 
 Defined results: null, empty and blank texts have an empty set and link with
 nothing; rows that repeat a ``doc_id`` are each judged by their own text; extra
@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidframe.llm import textbytes as tb
-from bidframe.llm.components import connected
+from bidframe.llm.components import connected, with_links
 from bidframe.session import cut_lineage, run_dir
 from bidframe.sources.tables import read_table
 
@@ -84,20 +84,21 @@ def _describe(docs: DataFrame, width: int) -> DataFrame:
             if small:
                 seen += np.bincount((np.concatenate(small) & np.uint64(FREQUENCY_CELLS - 1)).astype(np.int64),
                                     minlength=FREQUENCY_CELLS).astype(np.int32)
+            counts = [np.bincount((g >> np.uint64(56)).astype(np.int64), minlength=4 * RANGES) for g in sets]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0),
                 pa.array([_fingerprint(g) if len(g) else None for g in sets], pa.int64()),
                 pa.array([len(g) for g in sets], pa.int64()),
-                pa.array([np.bincount((g >> np.uint64(58)).astype(np.int64), minlength=RANGES).astype(np.int32)
-                          for g in sets], pa.list_(pa.int32())),
+                pa.array([c.reshape(RANGES, -1).sum(1).astype(np.int32) for c in counts], pa.list_(pa.int32())),
+                pa.array([np.packbits(c & 1).view(np.int64) for c in counts], pa.list_(pa.int64())),
                 pa.nulls(len(sets), pa.list_(pa.int32())),
             ], names=names)
-        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
-                                          pa.nulls(1, pa.list_(pa.int32())), pa.array([seen], pa.list_(pa.int32()))], names=names)
+        yield pa.RecordBatch.from_arrays([*[pa.nulls(1, pa.int64())] * 3, pa.nulls(1, pa.list_(pa.int32())), pa.nulls(1, pa.list_(pa.int64())),
+                                          pa.array([seen], pa.list_(pa.int32()))], names=names)
 
-    names = ["doc_id", "set_id", "n_shingles", "ranges", "frequencies"]
+    names = ["doc_id", "set_id", "n_shingles", "ranges", "parities", "frequencies"]
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, set_id long, n_shingles long, ranges array<int>, frequencies array<int>")
+        describe, "doc_id long, set_id long, n_shingles long, ranges array<int>, parities array<long>, frequencies array<int>")
 
 
 def _least_overlap(a: Column, b: Column, percent: int) -> Column:
@@ -146,6 +147,12 @@ def _ranges_allow(percent: int) -> Column:
     return (100 + percent) * shared >= percent * size
 
 
+def _parities_allow(a: dict[str, Column], b: dict[str, Column], percent: int) -> Column:
+    """A quick form of the suffix filter: each hash range with an odd count on one side only stands for an n-gram not shared."""
+    apart = sum((F.bit_count(F.get("a_parities", F.lit(i)).bitwiseXOR(F.get("b_parities", F.lit(i)))) for i in range(4)), F.lit(0))
+    return apart <= a["size"] + b["size"] - 2 * _least_overlap(a["size"], b["size"], percent)
+
+
 def _with_sides(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
     for name in ("a", "b"):
         pairs = pairs.join(table.select(F.col("set_id").alias(name), F.col(value).alias(f"{name}_{value}")), name)
@@ -167,32 +174,34 @@ def _same_enough(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return _with_sides(pairs, sets, "grams").mapInArrow(check, "a long, b long")
 
 
-def _sets_of(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+def _sets_of(docs: DataFrame, pairs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
     """The full sets of all classes named in ``pairs``.
 
-    The texts are read again rather than shuffled.  A bitmap of fixed size tells
-    the tasks which sets are asked for; where it errs, a set too many is
-    returned and finds no pair.
+    The first document of each class is read again rather than every set stored.
+    A bitmap of fixed size tells the tasks which documents are asked for; where
+    it errs, a set too many is returned and finds no pair.
     """
-    cell = F.pmod("set_id", F.lit(WANTED_BITS)) + 1
-    parts = (pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
-             .groupBy(F.bitmap_bucket_number(cell).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits")))
+    cell = F.pmod("first_doc", F.lit(WANTED_BITS)) + 1
+    asked = classes.join(pairs.select(F.explode(F.array("a", "b")).alias("set_id")), "set_id", "left_semi").where("first_doc is not null")
+    parts = asked.groupBy(F.bitmap_bucket_number(cell).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits"))
     bits = np.zeros(WANTED_BITS // 8, np.uint8)
     for part, found in parts.toLocalIterator():
         bits[(part - 1) * len(found) : part * len(found)] = np.frombuffer(found, np.uint8)
     wanted = docs.sparkSession.sparkContext.broadcast(bits)
 
+    def chosen(batches):
+        for batch in batches:
+            cells = batch.column(0).fill_null(0).to_numpy() % WANTED_BITS
+            hit = (wanted.value[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)
+            yield batch.filter(pa.array(hit | batch.column(0).is_null().to_numpy(zero_copy_only=False)))
+
     def full(batches):
-        asked = wanted.value
-        for _, sets in _batches_of_sets(batches, 0, width):
-            ids = [_fingerprint(g) if len(g) else None for g in sets]
-            found = [(i, g) for i, g in zip(ids, sets, strict=True)
-                     if i is not None and asked[(i % WANTED_BITS) >> 3] >> (i % 8) & 1]
-            yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in found], pa.int64()),
-                                              pa.array([g.astype("<u8").tobytes() for _, g in found], pa.binary())],
-                                             names=["set_id", "grams"])
+        for _, sets in _batches_of_sets(chosen(batches), 1, width):
+            sets = [g for g in sets if len(g)]
+            yield pa.RecordBatch.from_arrays([pa.array([_fingerprint(g) for g in sets], pa.int64()),
+                                              pa.array([g.astype("<u8").tobytes() for g in sets], pa.binary())], names=["set_id", "grams"])
 
-    return docs.select("text").mapInArrow(full, "set_id long, grams binary").dropDuplicates(["set_id"])
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(full, "set_id long, grams binary").dropDuplicates(["set_id"])
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -209,9 +218,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
               .groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
     table = np.zeros(FREQUENCY_CELLS, np.int64)
     table[counts["cell"]] = counts["n"]
-    members = described.where("frequencies is null").select("doc_id", "set_id", "n_shingles", "ranges")
+    members = described.where("frequencies is null").select("doc_id", "set_id", "n_shingles", "ranges", "parities")
     classes = stored(members.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_doc"), F.first("ranges").alias("ranges")), "classes")
+        F.min("doc_id").alias("first_doc"), F.first("ranges").alias("ranges"), F.first("parities").alias("parities")), "classes")
 
     frequencies = spark.sparkContext.broadcast(table)
     in_gram = Window.partitionBy("gram").orderBy("size", "set_id")
@@ -220,14 +229,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     groups = stored(entries.withColumn("others", near(F.lag) | near(F.lead)).where("others").drop("others"), "shared")
 
     links = roots = None
-    for step, candidates in enumerate((_neighbours, _with_hub, _with_hub, _all_apart)):
+    for step, candidates in enumerate((_neighbours, _with_hub, _all_apart)):
         if roots is not None:
             groups = stored(_apart(groups, roots), f"apart{step}")
         pairs = candidates(groups, classes, links, percent).distinct()
         pairs = stored(_with_sides(pairs, classes, "ranges").where(_ranges_allow(percent)).select("a", "b"), f"pairs{step}")
-        found = stored(_same_enough(pairs, _sets_of(docs, pairs, width), percent), f"links{step}")
+        found = stored(_same_enough(pairs, _sets_of(docs, pairs, classes, width), percent), f"links{step}")
         links = found if links is None else links.unionByName(found)
-        roots = stored(connected(links), f"roots{step}")
+        roots = stored(connected(found) if roots is None else with_links(roots, found), f"roots{step}")
     joined = (classes.select("set_id", "first_doc").join(roots.withColumnRenamed("node", "set_id"), "set_id")
               .select("set_id", "first_doc", "root"))
     smallest = joined.groupBy("root").agg(F.min("first_doc").alias("smallest"))
@@ -273,12 +282,14 @@ def _all_apart(groups: DataFrame, classes: DataFrame, links: DataFrame, percent:
     """All possible pairs from different groups: members outside an n-gram's largest group against everyone else."""
     sizes = groups.groupBy("gram", "root").agg(F.count("*").alias("n"))
     major = sizes.groupBy("gram").agg(F.max_by("root", F.struct("n", "root")).alias("major"))
-    known = groups.join(classes.select("set_id", "ranges"), "set_id")
+    known = groups.join(classes.select("set_id", "ranges", "parities"), "set_id")
     minor = known.join(major, "gram").where("root <> major").select(
-        "gram", F.struct(*_ENTRY, "root").alias("other"), F.col("ranges").alias("b_ranges"))
-    possible = (F.col("root") != F.col("other.root")) & _can_match(
-        {c: F.col(c) for c in _ENTRY}, {c: F.col(f"other.{c}") for c in _ENTRY}, percent) & _ranges_allow(percent)
-    return known.withColumnRenamed("ranges", "a_ranges").join(minor, "gram").where(possible).select(*_pair("other"))
+        "gram", F.struct(*_ENTRY, "root").alias("other"), F.col("ranges").alias("b_ranges"), F.col("parities").alias("b_parities"))
+    one, two = {c: F.col(c) for c in _ENTRY}, {c: F.col(f"other.{c}") for c in _ENTRY}
+    possible = ((F.col("root") != F.col("other.root")) & _can_match(one, two, percent)
+                & _parities_allow(one, two, percent) & _ranges_allow(percent))
+    everyone = known.withColumnsRenamed({"ranges": "a_ranges", "parities": "a_parities"})
+    return everyone.join(minor, "gram").where(possible).select(*_pair("other"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
