@@ -19,6 +19,8 @@ Several tasks write each bucket, one file each, so a bucket may outgrow a task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +40,13 @@ def keep_first(rows: DataFrame, key: str, order: str) -> DataFrame:
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, root: str, key: str = "auction_id", order: str = "msg_id",
-                 buckets: int = BUCKETS, files: int = FILES_PER_BUCKET):
+                 buckets: int = BUCKETS, files: int = FILES_PER_BUCKET, combine: Callable[[DataFrame], DataFrame] | None = None):
+        """``combine`` reduces rows to one per key, whatever their order or number; by default it keeps the first by ``order``."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.table = f"{self.root}/table"
-        self.key, self.order, self.buckets, self.files = key, order, buckets, files
+        self.key, self.buckets, self.files = key, buckets, files
+        self.combine = combine or (lambda rows: keep_first(rows, key, order))
         self.ledger = BatchLedger(spark, f"{self.root}/commits")
         self.staged = BatchLedger(spark, f"{self.root}/stages")
 
@@ -63,7 +67,7 @@ class KeyedTable:
             return
         stage = self.staged.output("rows", batch_id)
         if not self.staged.is_committed(batch_id):
-            incoming = self._bucket(keep_first(batch.where(F.col(self.key).isNotNull()), self.key, self.order))
+            incoming = self._bucket(self.combine(batch.where(F.col(self.key).isNotNull())))
             incoming = incoming.persist()
             touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
             if not touched:
@@ -73,8 +77,7 @@ class KeyedTable:
             current = self.read()
             if current is not None:
                 old = current.where(F.col("bucket").isin(touched)).select(*incoming.columns)
-                merged = self._bucket(keep_first(old.drop("bucket").unionByName(incoming.drop("bucket")),
-                                                 self.key, self.order))
+                merged = self._bucket(self.combine(old.drop("bucket").unionByName(incoming.drop("bucket"))))
             else:
                 merged = incoming
             self._dealt(merged).write.mode("overwrite").partitionBy("bucket").parquet(stage)
