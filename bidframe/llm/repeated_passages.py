@@ -10,6 +10,9 @@ document with a smaller ``doc_id``.  Whole texts are compared, in these steps:
 3. What is left, the first copy of every distinct stretch, may still share runs
    with other stretches.  Their bytes are fetched and put in suffix order, block
    by block, where suffixes that start with the same run stand together.
+4. A substring with very many distinct stretches, such as the start of a common
+   footer, is dealt over several blocks.  Each names its distinct runs with their
+   smallest document, and a run goes where another block has a smaller one.
 
 Removal is judged on the input, not on what earlier removals leave.  Defined
 results: null texts count as empty; rows without a ``doc_id`` stay whole and
@@ -18,6 +21,9 @@ remove nothing; rows with one ``doc_id`` never remove from each other.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,6 +38,7 @@ LENGTH, ANCHOR = 50, 16
 WIDTH = LENGTH - ANCHOR + 1
 SIDE = WIDTH // 2
 BLOCK_BYTES = 1 << 16
+PART_ENTRIES = 1 << 12
 
 
 def _entries(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -96,84 +103,140 @@ def _may_share(stretches: list[bytes], anchors: list[int]) -> np.ndarray:
     return kept
 
 
-def _shared_runs(stretches: list[bytes], docs: list[int]) -> list[tuple[int, int, int]]:
-    """Runs that a stretch of a smaller document has too, as (stretch, first byte, end) with neighbours joined."""
+class _Runs(NamedTuple):
+    """Whole runs of a block in suffix order: where each starts, its stretch, hash and document, and the smallest document that has it."""
+
+    at: np.ndarray
+    owner: np.ndarray
+    hashes: np.ndarray
+    doc: np.ndarray
+    least: np.ndarray
+    starts: np.ndarray
+
+
+def _sorted_runs(stretches: list[bytes], docs: list[int]) -> _Runs:
     sizes = np.array([len(s) for s in stretches])
     starts = np.cumsum(sizes + 1) - sizes - 1
-    text = np.frombuffer(b"\0".join(stretches) + b"\0", np.uint8).astype(np.int64) + 2
+    raw = np.frombuffer(b"\0".join(stretches) + b"\0", np.uint8)
+    text = raw.astype(np.int64) + 2
     text[starts + sizes] = 1
     text[-1] = 0
     order = suffix_order(text)
     owner = np.repeat(np.arange(len(sizes)), sizes + 1)
     whole = order[(order - starts[owner[order]]) + LENGTH <= sizes[owner[order]]]
-    raw = np.frombuffer(b"\0".join(stretches) + b"\0", np.uint8)
-    runs = tb.span_hashes(raw, whole, whole + LENGTH)
-    group = np.cumsum(np.append(True, runs[1:] != runs[:-1])) - 1
+    hashes = tb.span_hashes(raw, whole, whole + LENGTH)
+    group = np.cumsum(np.append(True, hashes[1:] != hashes[:-1])) - 1
     by_doc = np.array(docs, np.int64)[owner[whole]]
     least = np.full(group[-1] + 1, np.iinfo(np.int64).max)
     np.minimum.at(least, group, by_doc)
-    gone = np.sort(whole[by_doc > least[group]])
+    return _Runs(whole, owner[whole], hashes, by_doc, least[group], starts)
+
+
+def _shared_runs(runs: _Runs) -> list[tuple[int, int, int]]:
+    """Runs that a stretch of a smaller document has too, as (stretch, first byte, end) with neighbours joined."""
+    again = runs.doc > runs.least
+    where = np.argsort(runs.at[again])
+    gone, owner = runs.at[again][where], runs.owner[again][where]
     if not len(gone):
         return []
     cut = np.flatnonzero(np.diff(gone) > 1)
-    first, last = gone[np.append(0, cut + 1)], gone[np.append(cut, len(gone) - 1)]
-    return [(o, a - starts[o], b - starts[o] + LENGTH) for o, a, b in zip(owner[first].tolist(), first.tolist(), last.tolist(), strict=True)]
+    first, last = np.append(0, cut + 1), np.append(cut, len(gone) - 1)
+    begin = runs.starts[owner[first]]
+    return list(zip(owner[first].tolist(), (gone[first] - begin).tolist(), (gone[last] - begin + LENGTH).tolist(), strict=True))
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Spans to remove: ``doc_id``, ``text_key``, ``start``, ``end``; they may overlap. ``docs`` holds ``doc_id``, ``text_key`` and ``text``."""
-    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "repeated_passages")
+def _first_runs(runs: _Runs) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+    """Each distinct run's hash, with the places (stretch, first byte) where the block's smallest document has it."""
+    first = runs.doc == runs.least
+    hashes, owner = runs.hashes[first].view(np.int64), runs.owner[first]
+    places = list(zip(owner.tolist(), (runs.at[first] - runs.starts[owner]).tolist(), strict=True))
+    begins = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])).tolist()
+    for a, b in zip(begins, [*begins[1:], len(places)], strict=True):
+        yield int(hashes[a]), places[a:b]
+
+
+def _shared_entries(docs: DataFrame) -> DataFrame:
+    """Entries whose anchor another document has too, marked as ``copied`` if an earlier document has the whole stretch.
+
+    ``part`` is 0, or from 1 up for anchors with more distinct stretches than one block should sort.
+    """
     anchor = Window.partitionBy("anchor")
-    stretch = Window.partitionBy("anchor", "stretch")
     filed = _filed(docs).select(
         "doc_id", "text_key", F.shiftrightunsigned("one", 24).alias("anchor"),
         (F.shiftleft(F.col("one").bitwiseAND(0xFFFFFF), 26) + F.shiftrightunsigned("two", 38)).alias("stretch"),
         F.shiftrightunsigned("two", 6).bitwiseAND(0xFFFFFFFF).alias("start"), F.col("two").bitwiseAND(63).cast("int").alias("runs"))
-    met = filed.withColumns({
+    copied = F.min("doc_id").over(Window.partitionBy("anchor", "stretch")) < F.col("doc_id")
+    met = filed.repartition("anchor").withColumn("copied", copied).withColumns({
         "elsewhere": F.min("doc_id").over(anchor) < F.max("doc_id").over(anchor),
         "several": F.min("stretch").over(anchor) < F.max("stretch").over(anchor),
-        "copied": F.min("doc_id").over(stretch) < F.col("doc_id")})
-    (met.where("elsewhere and (copied or several)").select("doc_id", "text_key", "anchor", "start", "runs", "copied")
-     .write.parquet(f"{folder}/entries"))
+        "parts": F.ceil(F.count(F.when(~F.col("copied"), 1)).over(anchor) / PART_ENTRIES)})
+    part = F.when(F.col("parts") > 1, 1 + F.pmod(F.xxhash64("doc_id", "text_key", "start"), "parts")).otherwise(0).cast("int")
+    return met.where("elsewhere and (copied or several)").select("doc_id", "text_key", "anchor", part.alias("part"), "start", "runs", "copied")
+
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """Spans to remove: ``doc_id``, ``text_key``, ``start``, ``end``; they may overlap. ``docs`` holds ``doc_id``, ``text_key`` and ``text``."""
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "repeated_passages")
+    span = pa.struct([("text_key", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
+    fetched = pa.schema([("anchor", pa.int64()), ("part", pa.int32()), ("doc_id", pa.int64()), ("text_key", pa.int64()),
+                         ("start", pa.int64()), ("bytes", pa.binary())])
+    found_runs = pa.schema([("run", pa.int64()), ("doc_id", pa.int64()), ("places", pa.list_(span))])
+
+    def batch(rows, schema):
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
+
+    _shared_entries(docs).write.parquet(f"{folder}/entries")
     entries = spark.read.parquet(f"{folder}/entries")
     copies = entries.where("copied").select("doc_id", "text_key", "start", (F.col("start") + F.col("runs") + LENGTH - 1).alias("end"))
 
     asked = entries.where("not copied").groupBy("doc_id", "text_key").agg(
-        F.collect_list("anchor").alias("anchors"), F.collect_list("start").alias("starts"), F.collect_list("runs").alias("runs"))
+        F.collect_list(F.struct("anchor", "part", "start", "runs")).alias("asked"))
 
     def fetch(batches):
         for b in batches:
             rows = []
-            for doc, key, text, anchors, starts, runs in zip(*(c.to_pylist() for c in b.columns), strict=True):
+            for doc, key, text, asked in zip(*(c.to_pylist() for c in b.columns), strict=True):
                 raw = text.encode()
-                rows += [(a, doc, key, s, raw[s : s + n + LENGTH - 1]) for a, s, n in zip(anchors, starts, runs, strict=True)]
+                rows += [(e["anchor"], e["part"], doc, key, e["start"], raw[e["start"] : e["start"] + e["runs"] + LENGTH - 1]) for e in asked]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["anchor", "doc_id", "text_key", "start", "bytes"])
+                yield batch(rows, fetched)
 
     def sort(batches):
-        block, anchors, size = [], None, 0
+        block, last, size = [], None, 0
 
         def found():
-            nonlocal block
-            block = [r for r, k in zip(block, _may_share([r[4] for r in block], [r[0] for r in block]), strict=True) if k]
-            shared = _shared_runs([r[4] for r in block], [r[1] for r in block]) if block else []
-            columns = zip(*[(block[o][1], block[o][2], block[o][3] + a, block[o][3] + b) for o, a, b in shared], strict=True) if shared else [[]] * 4
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "text_key", "start", "end"])
+            parted = last[1] > 0
+            kept = block if parted else [r for r, k in zip(block, _may_share([r[5] for r in block], [r[0] for r in block]), strict=True) if k]
+            if not kept:
+                return
+            runs = _sorted_runs([r[5] for r in kept], [r[2] for r in kept])
+            rows = [(None, kept[o][2], [(kept[o][3], kept[o][4] + a, kept[o][4] + b)]) for o, a, b in _shared_runs(runs)]
+            if parted:
+                rows += [(run, kept[places[0][0]][2], [(kept[o][3], kept[o][4] + a, kept[o][4] + a + LENGTH) for o, a in places])
+                         for run, places in _first_runs(runs)]
+            for i in range(0, len(rows), 1 << 14):
+                yield batch(rows[i : i + (1 << 14)], found_runs)
 
         for b in batches:
             for row in zip(*(c.to_pylist() for c in b.columns), strict=True):
-                if size > BLOCK_BYTES and row[0] != anchors:  # entries of one anchor stay together
-                    yield found()
+                # entries of one anchor stay together, and a part of an anchor is a block of its own
+                if last is not None and row[:2] != last and (size > BLOCK_BYTES or row[1] or last[1]):
+                    yield from found()
                     block, size = [], 0
                 block.append(row)
-                anchors, size = row[0], size + len(row[4])
+                last, size = row[:2], size + len(row[5])
         if block:
-            yield found()
-
-    texts = docs.join(asked, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "anchors", "starts", "runs")
-    stretches = texts.mapInArrow(fetch, "anchor long, doc_id long, text_key long, start long, bytes binary")
-    shared = (stretches.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
-              .mapInArrow(sort, "doc_id long, text_key long, start long, end long"))
+            yield from found()
+
+    texts = docs.join(asked, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "asked")
+    stretches = texts.mapInArrow(fetch, "anchor long, part int, doc_id long, text_key long, start long, bytes binary")
+    runs = (stretches.repartition("anchor", "part").sortWithinPartitions("anchor", "part", "doc_id", "start")
+            .mapInArrow(sort, "run long, doc_id long, places array<struct<text_key: long, start: long, end: long>>"))
+    runs.write.parquet(f"{folder}/runs")
+    runs = spark.read.parquet(f"{folder}/runs")
+    earlier = F.min("doc_id").over(Window.partitionBy("run")) < F.col("doc_id")
+    across = runs.where("run is not null").withColumn("earlier", earlier).where("earlier").drop("earlier")
+    shared = runs.where("run is null").unionByName(across).select("doc_id", F.inline("places"))
     return copies.unionByName(shared)
 
 

@@ -55,6 +55,20 @@ def test_removal_matches_comparing_all_runs(spark):
     assert cut.columns == docs.columns and cut.where("text is not null").count() == len(rows)
 
 
+def test_common_footer_is_sorted_in_bounded_blocks(spark, monkeypatch):
+    rng = random.Random(5)  # texts made up for the test: one footer after different text
+    footer = "".join(rng.choice("abcdefgh ") for _ in range(90))
+    rows = [(i, "".join(rng.choice("xyz") for _ in range(60)) + footer + str(i)) for i in range(600)]
+    rows += [(i, "z" * 40 + (footer + "".join(rng.choice("xy") for _ in range(9))) * 5) for i in (700, 701)]
+    rng.shuffle(rows)
+    monkeypatch.setattr(rp, "PART_ENTRIES", 40)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    blocks = rp._shared_entries(docs.selectExpr("*", "xxhash64(text) as text_key")).where("not copied").groupBy("anchor", "part").count()
+    assert blocks.where("part > 0").count() > 10
+    assert blocks.agg({"count": "max"}).first()[0] < 80
+    assert found(docs) == brute(rows)
+
+
 def test_real_corpus(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").where("doc_id < 400")
     assert found(docs) == brute([tuple(r) for r in docs.select("doc_id", "text").collect()])
