@@ -87,18 +87,19 @@ def _describe(docs: DataFrame, width: int) -> DataFrame:
             counts = [np.bincount((g >> np.uint64(56)).astype(np.int64), minlength=4 * RANGES) for g in sets]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0),
+                batch.column(2),
                 pa.array([_fingerprint(g) if len(g) else None for g in sets], pa.int64()),
                 pa.array([len(g) for g in sets], pa.int64()),
                 pa.array([c.reshape(RANGES, -1).sum(1).astype(np.int32) for c in counts], pa.list_(pa.int32())),
                 pa.array([np.packbits(c & 1).view(np.int64) for c in counts], pa.list_(pa.int64())),
                 pa.nulls(len(sets), pa.list_(pa.int32())),
             ], names=names)
-        yield pa.RecordBatch.from_arrays([*[pa.nulls(1, pa.int64())] * 3, pa.nulls(1, pa.list_(pa.int32())), pa.nulls(1, pa.list_(pa.int64())),
+        yield pa.RecordBatch.from_arrays([*[pa.nulls(1, pa.int64())] * 4, pa.nulls(1, pa.list_(pa.int32())), pa.nulls(1, pa.list_(pa.int64())),
                                           pa.array([seen], pa.list_(pa.int32()))], names=names)
 
-    names = ["doc_id", "set_id", "n_shingles", "ranges", "parities", "frequencies"]
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, set_id long, n_shingles long, ranges array<int>, parities array<long>, frequencies array<int>")
+    names = ["doc_id", "text_key", "set_id", "n_shingles", "ranges", "parities", "frequencies"]
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key")).mapInArrow(
+        describe, "doc_id long, text_key long, set_id long, n_shingles long, ranges array<int>, parities array<long>, frequencies array<int>")
 
 
 def _least_overlap(a: Column, b: Column, percent: int) -> Column:
@@ -206,6 +207,11 @@ def _sets_of(docs: DataFrame, pairs: DataFrame, classes: DataFrame, width: int)
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable over links."""
+    return _grouped_rows(docs, width, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def _grouped_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The same rows with ``text_key``, a hash of the text, and ``root``, which names the group even if ids repeat (null for empty sets)."""
     spark = docs.sparkSession
     folder = run_dir(spark, "near_duplicates")
 
@@ -218,7 +224,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
               .groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
     table = np.zeros(FREQUENCY_CELLS, np.int64)
     table[counts["cell"]] = counts["n"]
-    members = described.where("frequencies is null").select("doc_id", "set_id", "n_shingles", "ranges", "parities")
+    members = described.where("frequencies is null").select("doc_id", "text_key", "set_id", "n_shingles", "ranges", "parities")
     classes = stored(members.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_doc"), F.first("ranges").alias("ranges"), F.first("parities").alias("parities")), "classes")
 
@@ -240,11 +246,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     joined = (classes.select("set_id", "first_doc").join(roots.withColumnRenamed("node", "set_id"), "set_id")
               .select("set_id", "first_doc", "root"))
     smallest = joined.groupBy("root").agg(F.min("first_doc").alias("smallest"))
-    linked = joined.join(smallest, "root").select("set_id", "smallest")
+    linked = joined.join(smallest, "root").select("set_id", "smallest", "root")
     own = classes.select("set_id", "first_doc").join(linked, "set_id", "left").select(
-        "set_id", F.coalesce("smallest", "first_doc").alias("component_id"))
+        "set_id", F.coalesce("smallest", "first_doc").alias("component_id"), F.coalesce("root", "set_id").alias("root"))
     return members.join(own, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "root")
 
 
 def _apart(groups: DataFrame, roots: DataFrame) -> DataFrame:
@@ -298,15 +304,25 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Drops every document that is a near duplicate of one with a smaller ``doc_id``.
+    """Keeps one row of each group of near duplicates, one with the group's smallest ``doc_id``.
 
-    Rows without an id stay.  Where several rows carry the id that stays, one of them is kept.
+    Rows without an id stay.  Rows are told apart by id and text, so different
+    texts under one ``doc_id`` are judged each by their own group.
     """
-    groups = cut_lineage(near_duplicate_groups(docs, width, percent))
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    repeated = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select(F.col("doc_id").alias("_repeated"))
-    kept = docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
-    if repeated.isEmpty():
-        return kept
-    single = kept.join(repeated, F.col("doc_id") == F.col("_repeated"), "left_anti")
-    return single.unionByName(kept.join(repeated, F.col("doc_id") == F.col("_repeated"), "left_semi").dropDuplicates(["doc_id"]))
+    groups = cut_lineage(_grouped_rows(docs, width, percent))
+    later = groups.where("doc_id <> component_id").select("doc_id", "text_key")
+    several = (groups.where("doc_id = component_id and root is not null").groupBy("doc_id", "root")
+               .agg(F.min("text_key").alias("stays"), F.count("*").alias("n")).where("n > 1"))
+    keyed = docs.withColumns({"_doc": F.col("doc_id").cast("long"), "_text": F.xxhash64("text")})
+
+    def matching(rows: DataFrame, how: str, keys: DataFrame) -> DataFrame:
+        keys = keys.toDF("_key_doc", "_key_text")
+        return rows.join(keys, (F.col("_doc") == F.col("_key_doc")) & (F.col("_text") == F.col("_key_text")), how)
+
+    if several.isEmpty():
+        return matching(keyed, "left_anti", later).drop("_doc", "_text")
+    others = groups.join(several, ["doc_id", "root"]).where("text_key <> stays").select("doc_id", "text_key")
+    kept = matching(keyed, "left_anti", later.unionByName(others))
+    stays = several.select("doc_id", "stays")
+    one = matching(kept, "left_semi", stays).dropDuplicates(["_doc", "_text"])
+    return matching(kept, "left_anti", stays).unionByName(one).drop("_doc", "_text")

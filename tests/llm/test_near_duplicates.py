@@ -59,6 +59,15 @@ def test_empty_table_and_repeated_ids(spark):
     assert sorted((r["doc_id"] or -1) for r in kept) == [-1, 3, 5]
 
 
+def test_one_id_for_different_texts_loses_none(spark):
+    one, two, three = "a b c d e f", "g h i j k l", "m n o p q r"
+    rows = [(1, one), (2, one), (2, two), (2, "G h i j k l"), (2, two), (2, three), (3, three), (4, None), (4, " ")]
+    kept = nd.keep_one_per_group(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert kept.columns == ["doc_id", "text"]
+    found = sorted((d, (t or "").lower().strip()) for d, t in kept.collect())
+    assert found == [(1, one), (2, two), (2, three), (4, ""), (4, "")]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(700).selectExpr("id * 7 % 701 as a", "(id + 1) * 7 % 701 as b")
     found = connected(links).collect()
