@@ -2,8 +2,11 @@
 
 import datetime as dt
 import json
+import os
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -243,6 +246,35 @@ def test_rows_behind_their_group_are_set_aside(spark, scratch_dir):
     assert sorted(r["line_id"] for r in fold.read("late").collect()) == list(range(10))
 
 
+def test_groups_do_not_depend_on_the_order_of_landed_files(spark, scratch_dir, monkeypatch):
+    from bidframe.plans import streams
+    from bidframe.streaming import groups
+    rows = [(*r[:3], r[3] and r[3] + ",1,2,3,4,5,6") for r in tumor_rows(400)]
+    folder = f"{scratch_dir}/in"
+    os.makedirs(folder)
+
+    def put(k, part, landed):
+        path = f"{folder}/example_lines-{k}.parquet"
+        pq.write_table(pa.table(dict(zip(("line_id", "dataset", "arrived_at", "line"), map(list, zip(*part))))), path)
+        os.utime(path, (landed, landed))
+
+    for k in range(20):  # the last ids land first
+        put(k, rows[20 * k:20 * k + 20], 1_700_000_000 - k)
+    kept = [i for i, _, _, line in rows if line]
+    found = {r["line_id"]: r["group_id"] for r in streams.count_batches(spark, folder).collect()}
+    assert found == {key: i // 50 for i, key in enumerate(kept[:len(kept) // 50 * 50])}
+    whole = {(r["group_id"], r["index"]): r["weight"] for r in streams.online_ridge(spark, folder).collect()}
+    monkeypatch.setattr(groups, "GROUPS_AT_ONCE", 3)
+    fold = GroupFold(spark, f"{scratch_dir}/fold", "line_id", 50, unit_step_update(10, 0.1, 50, "ridge", 0.01), init={"w": [0.0] * 10})
+    fold.run_landed(streams.tumor_stream(spark, folder))
+    assert {(r["group_id"], r["index"]): r["weight"] for r in fold.read("weights").collect()} == pytest.approx(whole)
+
+    put(20, [(5, "tumor", T0, "1,2,3,4")], 1_700_000_100)
+    for _ in range(2):
+        with pytest.raises(ValueError, match="1 rows landed after"):
+            streams.count_batches(spark, folder)
+
+
 def test_upsert_takes_empty_batches_and_splits_buckets(spark, scratch_dir):
     schema = "msg_id long, auction_id string"
     table = KeyedTable(spark, f"{scratch_dir}/table", buckets=2)
