@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bidframe.models.linear import inverse_sqrt_step, least_squares_gd
 from bidframe.sources.tables import stream_table
-from bidframe.streaming.groups import GroupFold, sgd_update, unit_step_update
+from bidframe.streaming.groups import GroupFold, logistic_unit_step_update, sgd_update, unit_step_update
 from bidframe.streaming.topics import archive_topics, count_topics
 from bidframe.streaming.upsert import KeyedTable
 
@@ -236,6 +236,28 @@ def test_predictions_use_the_model_before_their_group(spark, scratch_dir):
         assert r["prediction"] == pytest.approx(float(np.dot(xs[r["line_id"]], w)))
 
 
+def test_logistic_update_sends_only_weights_to_the_driver(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    X, y = rng.normal(size=(35, 3)), rng.choice([-1.0, 1.0], 35)
+    rows = [(i // 10, x.tolist(), float(label)) for i, (x, label) in enumerate(zip(X, y))]
+    groups = spark.createDataFrame(rows, "group_id long, x array<double>, label double").repartition(5)
+
+    def refuse(*args, **kwargs):
+        raise AssertionError("rows sent to the driver")
+
+    monkeypatch.setattr(type(groups), "toLocalIterator", refuse)
+    state, found = logistic_unit_step_update(3, 0.05, 20)(groups, {"w": [0.1, 0.0, 0.0]})
+    w, expected = np.array([0.1, 0.0, 0.0]), []
+    for g in range(4):
+        x, label = X[10 * g:10 * g + 10], y[10 * g:10 * g + 10]
+        for _ in range(20):
+            grad = np.mean([(1 / (1 + np.exp(-b * (a @ w))) - 1) * b * a for a, b in zip(x, label)], axis=0)
+            w = w - 0.05 * grad / np.linalg.norm(grad)
+        expected += [(g, i) for i in range(3)]
+        assert [v for gid, _, v in found if gid == g] == pytest.approx(w.tolist())
+    assert [r[:2] for r in found] == expected and state["w"] == pytest.approx(w.tolist())
+
+
 def test_rows_behind_their_group_are_set_aside(spark, scratch_dir):
     fold = GroupFold(spark, f"{scratch_dir}/fold", "line_id", 5)
     rows = spark.range(20).withColumnRenamed("id", "line_id")
