@@ -69,8 +69,13 @@ def make_design(df: DataFrame, width: int, dense: bool, has_values: bool = True,
     return Design(ready, width, dense, has_values, blocks.getNumPartitions(), blocks)
 
 
-def gradient_pass(design: Design, W: np.ndarray, b: np.ndarray, losses: list[Loss]):
-    """Mean loss, mean gradient (weights and intercepts) and row count per model."""
+def gradient_pass(design: Design, W: np.ndarray, b: np.ndarray, losses: list[Loss],
+                  draw: tuple[str, float, int] | None = None):
+    """Mean loss, mean gradient (weights and intercepts) and row count per model.
+
+    ``draw`` (key column, fraction, seed) uses a random part of the rows, which
+    depends on the rows' keys and the seed but not on how they are partitioned.
+    """
     W = np.asarray(W, dtype=float)
     b = np.asarray(b, dtype=float)
     K, d = W.shape
@@ -83,7 +88,7 @@ def gradient_pass(design: Design, W: np.ndarray, b: np.ndarray, losses: list[Los
 
     def run(blocks):
         Wl, bl = shared.value if shared is not None else local
-        return partial_sums(blocks, Wl, bl, specs, d)
+        return partial_sums(blocks, Wl, bl, specs, d, draw)
 
     zero = (np.zeros(K), np.zeros(K), np.zeros((K, d)), np.zeros(K))
     depth = 1 if design.tasks <= 32 else 2
@@ -95,18 +100,21 @@ def gradient_pass(design: Design, W: np.ndarray, b: np.ndarray, losses: list[Los
 
 
 def descend(design: Design, losses: list[Loss], iters: int, step, reg=0.0, fit_intercept: bool = False,
-            W0=None, b0=None, update: str = "l2", until=None, on_iteration=None):
+            W0=None, b0=None, update: str = "l2", until=None, on_iteration=None,
+            fraction: float = 1.0, key: str | None = None, seed: int = 0):
     """Gradient descent for K models; ``step(t)`` gives a per-model step array or scalar.
 
     ``update``: ``l2`` adds ``λw`` to the gradient (λ per model); ``l1`` soft-thresholds.
     ``until(t, loss, g)`` stops early; ``on_iteration(t, W, b, loss)`` records history.
+    With a ``fraction`` below 1, every iteration draws that share of the rows anew by their whole-number column ``key``.
     """
     K, d = len(losses), design.width
     W = np.zeros((K, d)) if W0 is None else np.array(W0, dtype=float)
     b = np.zeros(K) if b0 is None else np.array(b0, dtype=float)
     lam = np.broadcast_to(np.asarray(reg, dtype=float), (K,))[:, None]
     for t in range(1, iters + 1):
-        loss, g, gb, _ = gradient_pass(design, W, b, losses)
+        draw = (key, fraction, seed + t) if fraction < 1 else None
+        loss, g, gb, _ = gradient_pass(design, W, b, losses, draw)
         if until is not None and until(t, loss, g):
             break
         h = np.broadcast_to(np.asarray(step(t), dtype=float), (K,))[:, None]

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -21,7 +22,9 @@ _LOG_SQRT_2PI = 0.5 * math.log(2 * math.pi)
 class Loss:
     """One model's loss.
 
-    kind: ``logistic`` (0/1 target), ``logloss`` (log loss with p clipped to
+    kind: a function of the predictions and labels (arrays) that returns each row's
+    loss and its slope in the prediction, or the name of a built-in one:
+    ``logistic`` (0/1 target), ``logloss`` (log loss with p clipped to
     [1e-11, 1 − 1e-11], for evaluation only), ``squared`` (``(z − y)²/2``),
     ``censored`` (squared, but zero when ``censored`` and ``z > y``),
     ``censored_abs`` (``|z − y|`` over rows that are not overshot censored rows;
@@ -32,7 +35,7 @@ class Loss:
     ``mask``: name of a 0/1 column; rows with 0 are left out of this model.
     """
 
-    kind: str
+    kind: str | Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
     target: float | None = None
     mask: str | None = None
     flag: str | None = None
@@ -53,8 +56,10 @@ def _log_ndtr(t: np.ndarray) -> np.ndarray:
     return out
 
 
-def row_loss(kind: str, z: np.ndarray, y: np.ndarray, flag: np.ndarray | None, sigma: float):
+def row_loss(kind, z: np.ndarray, y: np.ndarray, flag: np.ndarray | None, sigma: float):
     """Per-row loss and its derivative in z."""
+    if callable(kind):
+        return kind(z, y)
     if kind == "logistic":
         loss = np.logaddexp(0.0, -z) + (1.0 - y) * z
         p = 0.5 * (1.0 + np.tanh(0.5 * z))
@@ -127,14 +132,36 @@ def block_margins(block, W, b):
     return Z
 
 
-def partial_sums(blocks, W, b, losses, width):
-    """Loss sums, row counts, weight and intercept gradient sums of K models over some blocks."""
+def drawn(keys: np.ndarray, fraction: float, seed: int) -> np.ndarray:
+    """Marks about ``fraction`` of the rows; a row's key and the seed alone decide."""
+    h = keys.astype(np.int64).view(np.uint64) ^ np.uint64(seed * 0x9E3779B97F4A7C15 % 2**64)
+    h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return (h ^ (h >> np.uint64(31))) < np.uint64(int(fraction * (2**64 - 1)))
+
+
+def part_of(block: dict, rows: np.ndarray) -> dict:
+    """The marked rows of a block."""
+    part = {"n": int(rows.sum()), "y": block["y"][rows], "cols": {c: v[rows] for c, v in block["cols"].items()}}
+    if "X" in block:
+        return part | {"X": block["X"][rows]}
+    kept = rows[block["rows"]]
+    return part | {"idx": block["idx"][kept], "val": block["val"][kept], "rows": (np.cumsum(rows) - 1)[block["rows"][kept]]}
+
+
+def partial_sums(blocks, W, b, losses, width, draw=None):
+    """Loss sums, row counts, weight and intercept gradient sums of K models over some blocks.
+
+    ``draw``: (key column, fraction, seed) of the rows to use; None uses all.
+    """
     K = W.shape[0]
     g = np.zeros((K, width))
     gb = np.zeros(K)
     lsum = np.zeros(K)
     cnt = np.zeros(K)
     for block in blocks:
+        if draw is not None:
+            block = part_of(block, drawn(block["cols"][draw[0]], *draw[1:]))
         n = block["n"]
         y = block["y"]
         Z = block_margins(block, W, b)

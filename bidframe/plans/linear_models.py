@@ -31,12 +31,14 @@ DIGIT_CLASSES = list(range(1, 11))
 
 # ---------------------------------------------------------------- least squares
 
-def fit_scaled_least_squares(df: DataFrame, iters: int = GD_ITERATIONS) -> dict:
+def fit_scaled_least_squares(df: DataFrame, iters: int = GD_ITERATIONS, fraction: float = 1.0, key: str = "line_id",
+                             seed: int = 0) -> dict:
     """Least squares on z-scored features (sample deviation), a constant 1 and
     the label divided by its sample deviation; ``w ← w − (1/√t)·mean((w·x − y)·x)``.
 
     One aggregate gives the raw moments; scaling and all iterations are exact
-    algebra on the ``d × d`` matrix.
+    algebra on the ``d × d`` matrix.  With a ``fraction`` below 1, each
+    iteration is a pass over that share of the rows, drawn anew by their ``key``.
     """
     d = len(df.select("features").first()[0])
     m = L.moments(df, "features", "label", d)
@@ -45,7 +47,14 @@ def fit_scaled_least_squares(df: DataFrame, iters: int = GD_ITERATIONS) -> dict:
     y_sd = float(np.sqrt(max((m["syy"] - m["sy"] ** 2 / n) / max(n - 1, 1), 0.0)))
     scale = y_sd if y_sd > 0 else 1.0
     A, b = L.scaled_moments(m, mean, sd, scale)
-    w = L.least_squares_gd(A, b, n, iters, L.inverse_sqrt_step(1.0))
+    if fraction < 1:
+        rows = df.select((F.col("label") / scale).alias("label"), append_one(apply_standardizer("features", mean, sd)).alias("x"),
+                         F.xxhash64(key).alias("draw"))
+        W, _ = gd.descend(gd.make_design(rows, d + 1, dense=True), [gd.Loss("squared")], iters, L.inverse_sqrt_step(1.0),
+                          fraction=fraction, key="draw", seed=seed)
+        w = W[0]
+    else:
+        w = L.least_squares_gd(A, b, n, iters, L.inverse_sqrt_step(1.0))
     mse = (scale ** 2 * (w @ A @ w) - 2 * scale ** 2 * (w @ b) + m["syy"]) / n
     return {"mean": mean.tolist(), "sd": sd.tolist(), "label_scale": scale, "weights": w.tolist(),
             "mse": float(mse)}
@@ -95,13 +104,14 @@ def scaled_with_bias(df: DataFrame, means=None, sds=None, fit_on: DataFrame | No
     return df.withColumn("x", append_one(apply_standardizer("features", means, sds))), len(means) + 1
 
 
-def logistic_gd_history(spark: SparkSession, data_dir: str, iters: int = GD_ITERATIONS):
+def logistic_gd_history(spark: SparkSession, data_dir: str, iters: int = GD_ITERATIONS, fraction: float = 1.0, seed: int = 0):
+    """The rows and the weights after every iteration; each iteration may draw a new ``fraction`` of the rows."""
     pairs = labeled(spark, data_dir, "exam_pairs")
     data, d = scaled_with_bias(pairs)
     design = gd.make_design(data.select("line_id", "label", "x"), d, dense=True)
     hist = []
     gd.descend(design, [gd.Loss("logistic")], iters, L.inverse_sqrt_step(1.0),
-               on_iteration=lambda t, W, b, loss: hist.append(W[0]))
+               on_iteration=lambda t, W, b, loss: hist.append(W[0]), fraction=fraction, key="line_id", seed=seed)
     return design.df, hist
 
 
