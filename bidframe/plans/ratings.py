@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bidframe.operators import metrics as M
 from bidframe.operators.ordering import with_row_index
+from bidframe.operators.ranking import best_unseen
 from bidframe.session import cut_lineage, run_dir
 from bidframe.sources import lines
 from bidframe.sources.tables import read_table
@@ -16,6 +17,7 @@ ALS_RANK = 200
 ALS_ITERATIONS = 50
 ALS_REG = 0.1
 TEST_FRACTION = 0.2
+RECOMMENDED = 10
 
 
 def parse_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +89,17 @@ def als_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return als_report(model, train, test)
 
 
+def recommend_items(spark: SparkSession, data_dir: str, n: int = RECOMMENDED) -> DataFrame:
+    """Per user the items of highest predicted rating among those that the user hasn't rated."""
+    ratings = cut_lineage(parse_ratings(spark, data_dir))
+    if ratings.isEmpty():
+        return spark.createDataFrame([], "user_id int, rank int, item_id int, predicted_rating double")
+    model = fit_als(ratings)
+    seen = ratings.select(F.col("user_id").alias("user"), F.col("item_id").alias("item"))
+    best = best_unseen(model.userFactors, model.itemFactors, seen, n)
+    return best.select(F.col("user").alias("user_id"), "rank", F.col("item").alias("item_id"), F.col("score").alias("predicted_rating"))
+
+
 def training_mean_rmse(train: DataFrame, test: DataFrame) -> float:
     """RMSE of predicting the training mean on the test pairs the model can score."""
     mean = train.agg(F.avg("rating")).first()[0]
