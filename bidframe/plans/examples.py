@@ -11,6 +11,7 @@ from bidframe.models.linear import loss_and_gradient
 from bidframe.operators import metrics as M
 from bidframe.operators import ordering as O
 from bidframe.sources import lines
+from bidframe.sources.checks import checked_lines, folder_report
 from bidframe.sources.tables import read_table
 
 LABELED_DATASETS = ["tumor", "credit", "digits", "housing", "exam_pairs"]
@@ -43,6 +44,11 @@ def parse_labeled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def training_folder_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What can be trained on: usable and unusable lines, widths and labels per data set."""
+    return folder_report(checked_lines(read_table(spark, data_dir, "example_lines").select("dataset", "line")))
+
+
 def head_split(spark: SparkSession, data_dir: str, fraction: float = HEAD_FRACTION) -> DataFrame:
     """The leading fifth of all example lines by line_id is 'test', the rest 'train'."""
     ex = read_table(spark, data_dir, "example_lines").select("line_id")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidframe.functions.text import number
+from bidframe.plans.bidding import FLAT_REQUESTS_CTE, WINS_CTE, accepted_requests, first_valid_wins, parsed_wins
 from bidframe.sources.tables import read_table
 
 RESPONSE_SCHEMA = "id string, nbr string, seatbid array<struct<seat string, bid array<struct<price string>>>>"
@@ -38,5 +39,43 @@ def response_summary(responses: DataFrame) -> DataFrame:
                          F.lit(0).cast("long").alias("bids"), F.lit(None).cast("double").alias("avg_price")))
 
 
+def best_bids(responses: DataFrame) -> DataFrame:
+    """The highest price that any bid offers for each auction ``id``; auctions without a usable price are left out."""
+    parsed = responses.where(F.json_object_keys("value").isNotNull()).select(F.from_json("value", RESPONSE_SCHEMA).alias("r"))
+    bids = F.flatten(F.transform("r.seatbid", lambda s: F.coalesce(s["bid"], F.array())))
+    best = F.array_max(F.filter(F.transform(bids, lambda b: number(b["price"])), lambda p: p >= 0))
+    return parsed.select("r.id", best.alias("price")).where("id is not null and price is not null").groupBy("id").agg(F.max("price").alias("own_bid"))
+
+
+def charge_check(wins: DataFrame, requests: DataFrame, bids: DataFrame) -> DataFrame:
+    """Sets every win's ``paying_price`` against our own highest bid for the auction.
+
+    ``requests`` holds the auctions that asked for a bid; a charge above the bid counts as excess.
+    """
+    asked = requests.select("auction_id").distinct().withColumn("_asked", F.lit(True))
+    found = wins.join(asked, "auction_id", "left").join(bids.withColumnRenamed("id", "auction_id"), "auction_id", "left")
+    over = F.col("paying_price") > F.col("own_bid")
+    status = F.when(F.col("_asked").isNull(), "no_request").when(F.col("own_bid").isNull(), "no_bid").when(over, "overcharged").otherwise("ok")
+    return found.select("auction_id", "paying_price", "own_bid", status.alias("status")).withColumn(
+        "excess", F.when(F.col("status") == "overcharged", F.col("paying_price") - F.col("own_bid")).otherwise(0.0))
+
+
+def win_charge_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    wins = first_valid_wins(parsed_wins(spark, data_dir))
+    return charge_check(wins, accepted_requests(spark, data_dir), best_bids(read_table(spark, data_dir, "bid_responses", spread=True)))
+
+
+WIN_CHARGE_CHECK_SQL = FLAT_REQUESTS_CTE + ", " + WINS_CTE + """,
+resp AS (SELECT TRY_CAST(value AS JSON) AS j FROM bid_responses WHERE json_valid(value) AND json_type(TRY_CAST(value AS JSON)) = 'OBJECT'),
+bids AS (SELECT j->>'id' AS auction_id, unnest(json_extract_string(j, '$.seatbid[*].bid[*].price')) AS price FROM resp),
+own AS (SELECT auction_id, max(TRY_CAST(price AS DOUBLE)) AS own_bid FROM bids WHERE TRY_CAST(price AS DOUBLE) >= 0 GROUP BY auction_id)
+SELECT *, CASE WHEN status = 'overcharged' THEN paying_price - own_bid ELSE 0 END AS excess
+FROM (SELECT w.auction_id, paying_price, own_bid,
+             CASE WHEN w.auction_id NOT IN (SELECT auction_id FROM acc) THEN 'no_request' WHEN own_bid IS NULL THEN 'no_bid'
+                  WHEN paying_price > own_bid THEN 'overcharged' ELSE 'ok' END AS status
+      FROM wins w LEFT JOIN own USING (auction_id))
+"""
+
+
 def bid_response_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return response_summary(read_table(spark, data_dir, "bid_responses", spread=True))

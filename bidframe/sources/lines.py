@@ -9,7 +9,7 @@ parser is a chain of native expressions (``split``, ``transform``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidframe.functions.text import number
@@ -17,15 +17,26 @@ from bidframe.functions.text import number
 WS = r"\s+"
 
 
-def clean_lines(df: DataFrame, line: str = "line", comment: str | None = "#") -> DataFrame:
-    """Trims lines and drops blank and comment lines."""
+def clean_lines(df: DataFrame, line: str = "line", comment: str | None = "#", min_length: int = 1) -> DataFrame:
+    """Trims lines and drops comment lines and those with fewer than ``min_length`` characters."""
     t = F.trim(F.col(line))
-    out = df.withColumn(line, t).where(F.length(F.col(line)) > 0)
+    out = df.withColumn(line, t).where(F.length(F.col(line)) >= min_length)
     if comment:
         out = out.where(~F.col(line).startswith(comment))
     return out
 
 
+def recode_label(label: Column, rule: str) -> Column:
+    """``sign``: 0 up to zero, else 1; ``parity``: -1 if even, else 1; ``shift``: one less, for classes counted from 1."""
+    if rule == "sign":
+        return F.when(label <= 0, 0.0).when(label > 0, 1.0)
+    if rule == "parity":
+        return F.when(F.pmod(label.cast("long"), F.lit(2)) == 0, -1.0).otherwise(1.0)
+    if rule == "shift":
+        return label - 1.0
+    raise ValueError(rule)
+
+
 def _numbers(parts):
     """array<string> -> array<double>; null if any item is not a number."""
     nums = F.transform(parts, number)
@@ -107,7 +118,7 @@ def parse_labeled(df: DataFrame, dataset: str, key: str = "line_id", line: str =
     else:
         label, feats = F.element_at(nums, -1), F.slice(nums, 1, F.size(nums) - 1)
     if dataset == "credit":
-        label = label - 1.0
+        label = recode_label(label, "shift")
     out = c.select(F.col(key), F.lit(dataset).alias("dataset"), label.alias("label"), feats.alias("features"))
     return out.where(F.col("label").isNotNull() & (F.size("features") > 0))
 

@@ -3,7 +3,8 @@
 Each micro-batch of parsed ratings is appended to a Parquet history (one
 folder per batch id, so a replay rewrites its own folder), the model is
 retrained from scratch on the whole history, and the batch's row count and
-test RMSE are recorded with the commit.
+test RMSE are recorded with the commit.  A job that starts again in its folder
+keeps the history and test set stored there and goes on after its last commit.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ class RetrainOnStream:
         self.ledger = BatchLedger(spark, self.root)
         self.fit, self.report = fit, report
         self.columns = initial.columns
-        initial.write.mode("overwrite").parquet(f"{self.root}/initial")
-        test.write.mode("overwrite").parquet(f"{self.root}/test")
+        if not self.ledger.committed():
+            initial.write.mode("overwrite").parquet(f"{self.root}/initial")
+            test.write.mode("overwrite").parquet(f"{self.root}/test")
 
     def history(self, extra: DataFrame | None = None) -> DataFrame:
         h = self.spark.read.parquet(f"{self.root}/initial")

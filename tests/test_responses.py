@@ -72,3 +72,20 @@ def test_records_kept_current_equal_the_batch_job(spark, sf001, scratch_dir):
         got = streams.current_auction_records(*feeds, state())
     assert len(state().ledger.committed()) == 2
     assert same_rows(got.select(columns).collect(), expected)
+
+
+def test_charge_check_states(spark):
+    # made-up wins, requests and bids
+    bids = ['{"id":"a","seatbid":[{"bid":[{"price":1},{"price":"1.25"}]},{"seat":"x"},{"bid":[{"price":-9},{"price":"?"}]}]}',
+            '{"id":"a","seatbid":[{"bid":[{"price":0.5}]}]}', '{"id":"b","seatbid":[]}', '{"id":"c","seatbid":[{"bid":[{"price":3}]}]}', "", "[]", None]
+    wins = spark.createDataFrame([("a", 1.5), ("b", 1.0), ("c", 3.0), ("d", 0.0)], "auction_id string, paying_price double")
+    requests = spark.createDataFrame([("a",), ("a",), ("b",), ("c",)], "auction_id string")
+    found = responses.charge_check(wins, requests, responses.best_bids(spark.createDataFrame([(b,) for b in bids], "value string")))
+    assert {tuple(r) for r in found.collect()} == {
+        ("a", 1.5, 1.25, "overcharged", 0.25), ("b", 1.0, None, "no_bid", 0.0), ("c", 3.0, 3.0, "ok", 0.0), ("d", 0.0, None, "no_request", 0.0)}
+
+
+def test_charge_check(spark, sf001, duck):
+    found = responses.win_charge_check(spark, sf001)
+    expected = duck.execute(f"SELECT {', '.join(found.columns)} FROM ({responses.WIN_CHARGE_CHECK_SQL})").fetchall()
+    assert len({r[3] for r in expected}) > 1 and same_rows(found.collect(), expected)

@@ -8,13 +8,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from bidframe.models.linear import inverse_sqrt_step, least_squares_gd
+from bidframe.plans import ratings, streams
 from bidframe.sources.tables import stream_table
 from bidframe.streaming.groups import GroupFold, logistic_unit_step_update, sgd_update, unit_step_update
 from bidframe.streaming.topics import archive_topics, count_topics
 from bidframe.streaming.upsert import KeyedTable
+from tests.helpers import same_rows
 
 T0 = dt.datetime(2026, 5, 4)
 
@@ -122,8 +125,8 @@ def test_sgd_restart_and_replay_are_exact(spark, scratch_dir):
     again.handle(spark.read.parquet(again.ledger.output("groups", last)).drop("group_id"), last)
     again.flush()
     again.flush()
-    w_ref = ref.ledger.latest()[1]["model"]["w"]
-    w_restart = again.ledger.latest()[1]["model"]["w"]
+    w_ref = ref.ledger.final_state()["model"]["w"]
+    w_restart = again.ledger.final_state()["model"]["w"]
     assert np.allclose(w_ref, w_restart)
     pts = [(float(line[1:].split(",")[0]), [float(v) for v in line.split("[")[1].rstrip("])").split(",")])
            for *_, line in rows]
@@ -198,7 +201,6 @@ def test_upsert_is_idempotent_and_order_free(spark, scratch_dir):
 
 
 def test_streaming_queries_on_landed_tables(spark, sf001):
-    from bidframe.plans import streams
     counts = {r["topic"]: r["messages"] for r in streams.topic_message_counts(spark, sf001).collect()}
     assert counts == {"req": 5400, "resp": 1700, "win": 850}
     w_restart = {r["index"]: r["weight"] for r in streams.streaming_model_restart(spark, sf001).collect()}
@@ -269,7 +271,6 @@ def test_rows_behind_their_group_are_set_aside(spark, scratch_dir):
 
 
 def test_groups_do_not_depend_on_the_order_of_landed_files(spark, scratch_dir, monkeypatch):
-    from bidframe.plans import streams
     from bidframe.streaming import groups
     rows = [(*r[:3], r[3] and r[3] + ",1,2,3,4,5,6") for r in tumor_rows(400)]
     folder = f"{scratch_dir}/in"
@@ -314,7 +315,6 @@ def test_upsert_takes_empty_batches_and_splits_buckets(spark, scratch_dir):
 
 
 def test_jobs_called_again_take_only_new_files(spark, scratch_dir):
-    from bidframe.plans import streams
     rows = tumor_rows(230)
     land(spark, f"{scratch_dir}/in", "example_lines", rows[:120], EX_SCHEMA, 1)
     first = {r["line_id"]: r["group_id"] for r in streams.count_batches(spark, f"{scratch_dir}/in").collect()}
@@ -322,3 +322,72 @@ def test_jobs_called_again_take_only_new_files(spark, scratch_dir):
     again = {r["line_id"]: r["group_id"] for r in streams.count_batches(spark, f"{scratch_dir}/in").collect()}
     kept = [i for i, _, _, line in rows if line]
     assert len(first) == 100 and again == {key: i // 50 for i, key in enumerate(kept[:200])}
+
+
+def point_rows(n, seed=12):
+    rng = np.random.default_rng(seed)
+    return [(i, "stream_points", T0, f"({x @ [1, -2, 0.5, 3] + 0.1 * rng.normal():.4f},[{','.join(f'{v:.4f}' for v in x)}])")
+            for i, x in enumerate(rng.normal(size=(n, 4)))]
+
+
+@pytest.mark.parametrize("job", ["stream_linear_sgd", "stream_ridge_sgd", "stream_lasso_sgd", "stream_predict"])
+def test_a_short_last_group_is_reopened_when_rows_arrive(spark, scratch_dir, monkeypatch, job):
+    monkeypatch.setattr(streams, "SGD_GROUP", 20)
+    rows = point_rows(75)
+    land(spark, f"{scratch_dir}/whole", "example_lines", rows, EX_SCHEMA, 1)
+    land(spark, f"{scratch_dir}/parts", "example_lines", rows[:30], EX_SCHEMA, 1)
+    run = getattr(streams, job)
+    early = run(spark, f"{scratch_dir}/parts").collect()
+    assert same_rows(early, run(spark, f"{scratch_dir}/parts").collect())
+    spark.createDataFrame(rows[30:], EX_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/parts/example_lines-1.parquet")
+    late, whole = (run(spark, f"{scratch_dir}/{d}").collect() for d in ("parts", "whole"))
+    assert same_rows(late, whole) and len(late) > len(early)
+
+
+def test_weights_match_the_update_rules(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(streams, "SGD_GROUP", 20)
+    rows = point_rows(50)
+    land(spark, f"{scratch_dir}/in", "example_lines", rows, EX_SCHEMA, 2)
+    numbers = np.array([[float(v) for v in r[3].translate(str.maketrans("()[]", "    ")).split(",")] for r in rows])
+    for job, rule in (("stream_linear_sgd", "plain"), ("stream_ridge_sgd", "l2"), ("stream_lasso_sgd", "l1")):
+        w, expected = np.zeros(4), set()
+        for batch in range(3):
+            part = numbers[20 * batch : 20 * batch + 20]
+            for t in range(1, 51):
+                h = 0.1 / np.sqrt(t)
+                step = w * (1 - h * 0.1 * (rule == "l2")) - h * (part[:, 1:] @ w - part[:, 0]) @ part[:, 1:] / len(part)
+                w = np.sign(step) * np.maximum(abs(step) - h * 0.1, 0) if rule == "l1" else step
+            expected |= {(batch, i, float(v)) for i, v in enumerate(w)}
+        assert same_rows(getattr(streams, job)(spark, f"{scratch_dir}/in").collect(), expected)
+
+
+def test_a_failed_fold_ends_with_the_same_weights(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(streams, "SGD_GROUP", 20)
+    spark.createDataFrame(point_rows(110), EX_SCHEMA).write.parquet(f"{scratch_dir}/in/example_lines.parquet")
+    last = {r["index"]: r["weight"] for r in streams.stream_linear_sgd(spark, f"{scratch_dir}/in").orderBy("batch").collect()}
+    assert same_rows(streams.streaming_model_restart(spark, f"{scratch_dir}/in").collect(), last.items())
+
+
+def test_rating_retraining_goes_on_after_a_failure(spark, scratch_dir, monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = [(i, T0, f"{rng.integers(20)}::{rng.integers(15)}::{rng.integers(1, 6)}") for i in range(400)]  # a made-up feed of four files
+    for k in range(4):
+        spark.createDataFrame(rows[100 * k : 100 * k + 100], "event_seq long, arrived_at timestamp, line string").coalesce(1).write.mode(
+            "append").parquet(f"{scratch_dir}/in/rating_events.parquet")
+    monkeypatch.setattr(streams, "FILES_PER_TRIGGER", 1)
+    fit_als, fits = ratings.fit_als, []
+
+    def fit(history):
+        fits.append(history.count())
+        if len(fits) == 2:
+            raise RuntimeError("broken off in mid-stream")
+        return fit_als(history, rank=3, iters=5)
+
+    monkeypatch.setattr(ratings, "fit_als", fit)
+    with pytest.raises(StreamingQueryException):
+        streams.stream_als_retrain(spark, f"{scratch_dir}/in")
+    resumed = streams.stream_als_retrain(spark, f"{scratch_dir}/in").first()
+    assert len(fits) == 5
+    fresh = streams.stream_als_retrain(spark, f"{scratch_dir}/./in").first()  # another name for the folder: another job
+    assert len(fits) == 9 and resumed["history_rows"] == fresh["history_rows"] == 320
+    assert resumed["rmse"] == pytest.approx(fresh["rmse"], rel=0.05)
