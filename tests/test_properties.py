@@ -121,7 +121,7 @@ def test_tobit_improves_on_its_start(spark, sf001):
     from bidframe.plans import prices
     priced = prices.priced_auctions(spark, sf001)
     sigma, start = prices.tobit_scale(priced)
-    rows, width = prices.mixture_design(priced, priced, [(F.col("is_win") == 1.0).cast("int").alias("won")])
+    rows, width, *_ = prices.mixture_design(priced, priced, [(F.col("is_win") == 1.0).cast("int").alias("won")])
     design = gd.make_design(rows, width, dense=False)
     W, b = prices.fit_tobit(design, sigma, start)
     assert prices.tobit_cost(design, W, b, sigma) < prices.tobit_cost(design, np.zeros_like(W), [start], sigma)
