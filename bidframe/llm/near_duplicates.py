@@ -33,12 +33,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidframe.llm import textbytes as tb
+from bidframe.llm.columns import keeps_columns
 from bidframe.llm.components import connected, with_links
 from bidframe.session import cut_lineage, run_dir
 from bidframe.sources.tables import read_table
 
 FREQUENCY_CELLS = 1 << 18
 RANGES = 64
+PARITIES = 1024
 WANTED_BITS = 1 << 24
 NEIGHBOURS = 3
 
@@ -66,9 +68,10 @@ def _fingerprint(grams: np.ndarray) -> int:
 
 
 def _batches_of_sets(batches: Iterator[pa.RecordBatch], text: int, width: int):
+    """Rows and their sets, a slice at a time, so that a task holds few sets at once."""
     for batch in batches:
-        if batch.num_rows:
-            yield batch, [g for s in tb.slices(batch.column(text)) for g in shingle_sets(s.data, s.offsets, width)]
+        for s in tb.slices(batch.column(text)):
+            yield batch.slice(s.first, s.rows), list(shingle_sets(s.data, s.offsets, width))
 
 
 def _describe(docs: DataFrame, width: int) -> DataFrame:
@@ -84,7 +87,7 @@ def _describe(docs: DataFrame, width: int) -> DataFrame:
             if small:
                 seen += np.bincount((np.concatenate(small) & np.uint64(FREQUENCY_CELLS - 1)).astype(np.int64),
                                     minlength=FREQUENCY_CELLS).astype(np.int32)
-            counts = [np.bincount((g >> np.uint64(56)).astype(np.int64), minlength=4 * RANGES) for g in sets]
+            counts = [np.bincount((g >> np.uint64(54)).astype(np.int64), minlength=PARITIES) for g in sets]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0),
                 batch.column(2),
@@ -150,7 +153,7 @@ def _ranges_allow(percent: int) -> Column:
 
 def _parities_allow(a: dict[str, Column], b: dict[str, Column], percent: int) -> Column:
     """A quick form of the suffix filter: each hash range with an odd count on one side only stands for an n-gram not shared."""
-    apart = sum((F.bit_count(F.get("a_parities", F.lit(i)).bitwiseXOR(F.get("b_parities", F.lit(i)))) for i in range(4)), F.lit(0))
+    apart = sum((F.bit_count(F.get("a_parities", F.lit(i)).bitwiseXOR(F.get("b_parities", F.lit(i)))) for i in range(PARITIES // 64)), F.lit(0))
     return apart <= a["size"] + b["size"] - 2 * _least_overlap(a["size"], b["size"], percent)
 
 
@@ -284,17 +287,23 @@ def _with_hub(groups: DataFrame, classes: DataFrame, links: DataFrame, percent:
     return rows.where(_can_match({c: F.col(c) for c in _ENTRY}, {c: F.col(f"hub.{c}") for c in _ENTRY}, percent)).select(*_pair("hub"))
 
 
+def _may_come_first(a: dict[str, Column], b: dict[str, Column], percent: int) -> Column:
+    """Whether this can be the first n-gram that similar sets share: then all their overlap lies from here on."""
+    return F.least(a["size"] - a["place"], b["size"] - b["place"]) >= _least_overlap(a["size"], b["size"], percent)
+
+
 def _all_apart(groups: DataFrame, classes: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """All possible pairs from different groups: members outside an n-gram's largest group against everyone else."""
     sizes = groups.groupBy("gram", "root").agg(F.count("*").alias("n"))
     major = sizes.groupBy("gram").agg(F.max_by("root", F.struct("n", "root")).alias("major"))
-    known = groups.join(classes.select("set_id", "ranges", "parities"), "set_id")
-    minor = known.join(major, "gram").where("root <> major").select(
-        "gram", F.struct(*_ENTRY, "root").alias("other"), F.col("ranges").alias("b_ranges"), F.col("parities").alias("b_parities"))
+    known = groups.join(classes.select("set_id", "parities"), "set_id").join(major, "gram").withColumn("minor", F.col("root") != F.col("major"))
+    minor = known.where("minor").select(
+        "gram", F.struct(*_ENTRY, "root").alias("other"), F.col("parities").alias("b_parities"))
     one, two = {c: F.col(c) for c in _ENTRY}, {c: F.col(f"other.{c}") for c in _ENTRY}
-    possible = ((F.col("root") != F.col("other.root")) & _can_match(one, two, percent)
-                & _parities_allow(one, two, percent) & _ranges_allow(percent))
-    everyone = known.withColumnsRenamed({"ranges": "a_ranges", "parities": "a_parities"})
+    once = ~F.col("minor") | (F.col("set_id") < F.col("other.set_id"))
+    possible = (once & (F.col("root") != F.col("other.root")) & _can_match(one, two, percent)
+                & _may_come_first(one, two, percent) & _parities_allow(one, two, percent))
+    everyone = known.withColumnRenamed("parities", "a_parities")
     return everyone.join(minor, "gram").where(possible).select(*_pair("other"))
 
 
@@ -303,6 +312,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), width=4, percent=85)
 
 
+@keeps_columns
 def keep_one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Keeps one row of each group of near duplicates, one with the group's smallest ``doc_id``.
 

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidframe.llm import textbytes as tb
+from bidframe.llm.columns import keeps_columns
 from bidframe.session import cut_lineage
 from bidframe.sources.tables import read_table
 
@@ -208,6 +209,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                                          "n_repeat_words", "base_failed", "kept")
 
 
+@keeps_columns
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass the rules, with their columns unchanged."""
     columns = docs.columns

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidframe.llm import textbytes as tb
+from bidframe.llm.columns import keeps_columns
 from bidframe.llm.suffix_order import suffix_order
 from bidframe.session import run_dir
 from bidframe.sources.tables import read_table
@@ -280,6 +281,7 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+@keeps_columns
 def with_texts_cut(docs: DataFrame) -> DataFrame:
     """The documents with repeated passages cut from ``text``; a character that a cut splits goes as a whole."""
     others = [c for c in docs.columns if c != "text"]

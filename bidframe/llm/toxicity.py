@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidframe.llm import textbytes as tb
+from bidframe.llm.columns import keeps_columns
 from bidframe.session import cut_lineage
 from bidframe.sources.tables import read_table
 
@@ -241,6 +242,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         "threshold", (F.col("score") >= F.col("threshold")).alias("toxic_for_language"))
 
 
+@keeps_columns
 def keep_civil(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents scored below their language's threshold, with their columns unchanged."""
     net = fit(docs, labels.where(_fold() != 1))
