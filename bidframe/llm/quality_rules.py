@@ -1,14 +1,15 @@
 """Quality rules whose cut-offs limit, with stated confidence, how many good documents they reject.
 
 Every document gets a few counts (words, symbols, repeated lines and phrases,
-capitals, ...) in one pass over its whole text.  Labelled documents are the
-holdout: for each stratum (language) and rule, their rates fall into a fixed
-grid of bins, and a cut-off is usable only if an exact binomial test shows that
-it rejects less than ``max_rejection`` of the good documents.  The grid is
-walked from the most lenient cut-off to the strictest and stops at the first
-one that fails, which needs no correction; over rules and strata the error
-level is divided evenly (Bonferroni).  All cut-offs therefore hold together
-with probability ``1 - error``.
+capitals, ...) in one pass over its whole text.  For each stratum (language),
+the cut-offs of all rules are put in one order, those first that tell poor
+documents best from others.  Documents labelled good, which had no say in that
+order, are the holdout: the rules are tightened together, one cut-off after the
+other, as long as an exact binomial test shows that all of them reject less than
+``max_rejection`` of the good documents.  Stopping at the first failed test
+needs no correction within a stratum; over strata the error level is divided
+evenly (Bonferroni).  All cut-offs therefore hold together with probability
+``1 - error``.
 
 Defined results: null or empty texts have no words and fail the base rule; a
 stratum without enough labelled documents gets no cut-offs and rejects nothing
@@ -36,6 +37,8 @@ from bidframe.sources.tables import read_table
 BINS = 50
 MAX_REJECTION = 0.01
 ERROR = 0.05
+REFERENCE_PART = 16
+LEAST_LIFT = 2
 
 #: Rates in [0, 1] that grow as a text gets worse: name and SQL over the counts.
 RULES = {
@@ -146,18 +149,35 @@ def surely_below(rejected: int, total: int, limit: float, error: float) -> bool:
     return math.exp(log_term) * tail <= error
 
 
-def _choose(histogram: pd.DataFrame, max_rejection: float, error: float) -> float | None:
-    """The cut-off of one stratum and rule: the certified bin that rejects the most low-quality documents."""
-    good, bad = np.zeros(BINS + 1, np.int64), np.zeros(BINS + 1, np.int64)
-    for rate_bin, quality, n in zip(histogram["bin"], histogram["quality"], histogram["n"], strict=True):
-        (good if quality else bad)[rate_bin] += n
-    best, caught = None, 0
-    for cut in range(BINS, 0, -1):  # rejects documents in bins >= cut
-        if not surely_below(int(good[cut:].sum()), int(good.sum()), max_rejection, error):
+def _path(histogram: pd.DataFrame) -> np.ndarray:
+    """Orders the cut-offs of all rules, most telling first: the step at which each rule starts to reject each bin (0: never).
+
+    A cut-off tells much if poor documents pass it far more often than the
+    reference.  None of the documents that later certify the path is seen here.
+    """
+    counts = np.zeros((2, len(RULES), BINS + 1))
+    np.add.at(counts, tuple(histogram[c].to_numpy(np.int64) for c in ("poor", "rule", "bin")), histogram["n"].to_numpy())
+    rest, poor = counts[:, :, ::-1].cumsum(2)[:, :, ::-1]  # documents in this bin or a worse one
+    lift = poor * (rest[:, :1] + 1) / (np.maximum(poor[:, :1], 1) * (rest + 1))
+    first, cut, step = np.zeros((len(RULES), BINS + 1), int), [BINS + 1] * len(RULES), 0
+    for _, bin_, rule in sorted((-lift[r, c], -c, r) for r in range(len(RULES)) for c in range(1, BINS + 1) if lift[r, c] >= LEAST_LIFT):
+        if -bin_ < cut[rule]:
+            step += 1
+            first[rule, -bin_ : cut[rule]] = step
+            cut[rule] = -bin_
+    return first
+
+
+def _certified(first: np.ndarray, rejected: dict[int, int], max_rejection: float, error: float) -> list[float | None]:
+    """The cut-offs after the last step before the first that may reject too many good documents."""
+    total, lost, last = sum(rejected.values()), 0, 0
+    for step in range(1, int(first.max(initial=0)) + 1):
+        lost += rejected.get(step, 0)
+        if not surely_below(lost, total, max_rejection, error):
             break
-        if bad[cut:].sum() > caught:
-            best, caught = cut / BINS, int(bad[cut:].sum())
-    return best
+        last = step
+    used = (first > 0) & (first <= last)
+    return [float(np.argmax(u)) / BINS if u.any() else None for u in used]
 
 
 def fit_cutoffs(counts: DataFrame, labels: DataFrame, stratum: str = "lang",
@@ -165,28 +185,36 @@ def fit_cutoffs(counts: DataFrame, labels: DataFrame, stratum: str = "lang",
     """One row per stratum with a cut-off for each rule, null where none can be guaranteed.
 
     ``counts`` holds ``doc_id``, the stratum and the columns of ``COUNTS``;
-    ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 poor).  Only the
-    binned counts per stratum are grouped, at most rules x bins x 2 rows each.
+    ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 poor).  The reference
+    that orders the cut-offs is made of the unlabelled documents and one in
+    ``REFERENCE_PART`` of the good ones; the other good ones certify them.  Only
+    counts per stratum and bin, or per stratum and step, are grouped.
     ``max_rejection`` bounds all rules of a stratum together.
     """
     truth = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    rates = F.array(*[F.struct(F.lit(r).alias("rule"), F.expr(f"cast(floor({BINS} * least({sql}, 1)) as int)").alias("bin"))
-                      for r, sql in RULES.items()])
-    binned = (counts.where(~_base_failed()).join(truth, "doc_id")
-              .select(F.col(stratum).alias("stratum"), "quality", F.explode(rates).alias("r"))
-              .groupBy("stratum", "r.rule", "r.bin", "quality").agg(F.count("*").alias("n")))
-    strata = max(1, binned.select("stratum").distinct().count())
-    level = error / (strata * len(RULES))
-    share = max_rejection / len(RULES)
-
-    def choose(part: pd.DataFrame) -> pd.DataFrame:
-        row = {"stratum": part["stratum"].iloc[0]}
-        for rule in RULES:
-            row[rule] = _choose(part[part["rule"] == rule], share, level)
-        return pd.DataFrame([row])
-
-    schema = "stratum string, " + ", ".join(f"{r} double" for r in RULES)
-    return binned.groupBy("stratum").applyInPandas(choose, schema)
+    bins = F.array(*[F.expr(f"cast(floor({BINS} * least({sql}, 1)) as int)") for sql in RULES.values()])
+    judged = cut_lineage(counts.where(~_base_failed()).select("doc_id", F.col(stratum).alias("stratum"), bins.alias("bins"))
+                         .join(truth, "doc_id", "left").select(
+        "stratum", "bins", (F.coalesce("quality", F.lit(1)) == 0).cast("int").alias("poor"),
+        (F.col("quality").isNotNull() & (F.col("quality") != 0) & (F.pmod(F.xxhash64("doc_id"), F.lit(REFERENCE_PART)) > 0)).alias("certifies")))
+    binned = (judged.where("not certifies").select("stratum", "poor", F.posexplode("bins").alias("rule", "bin"))
+              .groupBy("stratum", "poor", "rule", "bin").agg(F.count("*").alias("n")))
+    paths = cut_lineage(binned.groupBy("stratum").applyInPandas(
+        lambda part: pd.DataFrame({"stratum": part["stratum"].iloc[:1], "first": [_path(part).ravel().tolist()]}),
+        "stratum string, first array<int>"))
+    level = error / max(1, paths.count())
+
+    good = judged.where("certifies").join(paths.withColumnRenamed("stratum", "_stratum"), F.col("stratum").eqNullSafe(F.col("_stratum")))
+    steps = F.transform("bins", lambda b, rule: F.get("first", rule * (BINS + 1) + b))
+    rejected = good.select("stratum", "first", F.coalesce(F.array_min(F.filter(steps, lambda s: s > 0)), F.lit(0)).alias("step")).groupBy(
+        "stratum", "first", "step").agg(F.count("*").alias("n"))
+
+    def certify(part: pd.DataFrame) -> pd.DataFrame:
+        first = np.array(part["first"].iloc[0]).reshape(len(RULES), BINS + 1)
+        cuts = _certified(first, dict(zip(part["step"], part["n"], strict=True)), max_rejection, level)
+        return pd.DataFrame([{"stratum": part["stratum"].iloc[0]} | dict(zip(RULES, cuts, strict=True))])
+
+    return rejected.groupBy("stratum").applyInPandas(certify, "stratum string, " + ", ".join(f"{r} double" for r in RULES))
 
 
 def judge(counts: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:

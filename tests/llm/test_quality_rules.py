@@ -49,3 +49,13 @@ def test_rules_keep_good_documents_and_catch_noise(spark):
     few = labels.where("doc_id < 50")
     assert qr.keep_good(docs, few).count() == 12000  # too few labels: no cut-off can be guaranteed
     assert qr.keep_good(docs, labels.limit(0)).columns == docs.columns
+
+
+def test_rules_share_one_limit(spark):
+    """A few hundred good documents suffice for all rules together; rates that good documents have as well reject nothing."""
+    clean, noisy, shouting = (" ".join(f"{w}{i}" for i in range(80)) for w in ("word", "word%%", "WORD"))
+    rows = [(i, (noisy, shouting, clean)[min(i % 20, 2)] if i % 7 else "Word " + clean, "en") for i in range(700)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 20 > 1 or i % 7 == 0)) for i in range(700)], "doc_id long, quality int")
+    kept = {r["doc_id"] for r in qr.keep_good(docs, labels).select("doc_id").collect()}
+    assert kept == {i for i in range(700) if i % 20 > 1 or i % 7 == 0}
