@@ -2,8 +2,10 @@
 
 An address becomes a set of tokens (scheme, host labels, path parts, query
 keys).  FP-growth over the labelled pages finds token combinations that go with
-poor or toxic pages; combinations with too little support or confidence are
-dropped.  Each remaining rule is filed under its rarest token, so a page is
+poor or toxic pages.  Combinations on fewer than ``MIN_PAGES`` pages are dropped,
+and so are those whose confidence may be down to chance: an exact binomial test,
+corrected for the number of rules tested, must place it above ``MIN_CONFIDENCE``.
+Each remaining rule is filed under its rarest token, so a page is
 compared only with rules that share a token with it.
 
 Defined results: an address that is null or has no ``://`` has an empty host
@@ -13,15 +15,19 @@ enough, only the curated rules block.  Extra columns are ignored.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidframe.llm.quality_rules import surely_below
 from bidframe.session import cut_lineage
 from bidframe.sources.tables import read_table
 
 MIN_SUPPORT = 0.002
+MIN_PAGES = 10
 MIN_CONFIDENCE = 0.8
+ERROR = 0.05
 POOR = "=poor"
 
 #: Verdict, host and path of the curated rules.
@@ -58,8 +64,18 @@ def mine_rules(pages: DataFrame, labels: DataFrame, min_support: float = MIN_SUP
     baskets = cut_lineage(pages.select("page_id", "tokens").join(poor, "page_id").where(F.size("tokens") > 0).select(
         F.when(F.col("poor"), F.array_append("tokens", F.lit(POOR))).otherwise(F.col("tokens")).alias("items")))
     found = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    strong = found.associationRules.where(F.array_contains("consequent", POOR)).select(
-        F.array_sort("antecedent").alias("tokens"), "confidence", "support")
+    total = baskets.count()
+    tested = cut_lineage(found.associationRules.where(F.array_contains("consequent", POOR)).select(
+        F.array_sort("antecedent").alias("tokens"), "confidence", "support",
+        F.round(F.col("support") * total / F.col("confidence")).cast("long").alias("pages"),
+        F.round(F.col("support") * total).cast("long").alias("poor")).where(F.col("pages") >= MIN_PAGES))
+    error = ERROR / max(1, tested.count())
+
+    @F.pandas_udf("boolean")
+    def sure(pages: pd.Series, poor: pd.Series) -> pd.Series:
+        return pd.Series([surely_below(n - k, n, 1 - min_confidence, error) for n, k in zip(pages, poor, strict=True)], dtype=bool)
+
+    strong = tested.where(sure("pages", "poor"))
     rarity = found.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("key"), "freq")
     ranked = strong.withColumn("key", F.explode("tokens")).join(rarity, "key")
     return ranked.groupBy("tokens").agg(F.min_by("key", F.struct("freq", "key")).alias("key"), F.first("confidence").alias("confidence"),
