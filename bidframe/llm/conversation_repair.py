@@ -117,6 +117,7 @@ def _ordered(turns: DataFrame) -> DataFrame:
         *order, F.when(last == "", "blank").when(copies > 1, "duplicate").when(~last.isin(".", "!", "?"), "truncated").alias("fault"))
     fault = F.when(F.col("fault").isNull(), 0).when(F.col("fault") == "truncated", 4).otherwise(8)
     speaker = F.when(initial == "s", 0).when(initial == "u", 1).when(initial == "a", 2).otherwise(3)
+    order.append("kind")  # of equal turns the duplicate comes later
     return cut_lineage(marked.withColumn("kind", fault + speaker).repartitionByRange(*order).sortWithinPartitions(*order)
                        .select("conv_id", F.spark_partition_id().alias("part"), F.col("conv_id").cast("string").alias("name"),
                                "kind", "turn", "role", "text", "fault"))
