@@ -187,11 +187,16 @@ def balanced_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def polynomial_l1_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """L1 logistic model on the 14 monomials of (x1, x2) up to degree 4."""
+    """L1 logistic model on the 14 z-scored monomials of (x1, x2) up to degree 4.
+
+    The penalty and the reported weights are those of the z-scored features.
+    """
     pairs = labeled(spark, data_dir, "exam_pairs")
     poly, terms = polynomial_features(F.col("features")[0], F.col("features")[1], 4)
-    data = pairs.select("label", array_to_vector(poly).alias("features")).cache()
-    lr = LogisticRegression(regParam=L1_REG, elasticNetParam=1.0, maxIter=L1_ITERATIONS)
+    raw = pairs.select("label", poly.alias("features"))
+    means, sds = fit_standardizer(raw, "features", ddof=1)
+    data = raw.select("label", array_to_vector(apply_standardizer("features", means, sds)).alias("features")).cache()
+    lr = LogisticRegression(regParam=L1_REG, elasticNetParam=1.0, maxIter=L1_ITERATIONS, standardization=False)
     model = lr.fit(data)
     acc = M.classification_metrics(model.transform(data)).first()["accuracy"]
     coef = model.coefficients.toArray()
