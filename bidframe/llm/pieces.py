@@ -6,17 +6,19 @@ batch are sorted, which lays them out as a trie in depth-first order.  A forward
 pass keeps, for each prefix of the current word, the last piece of the prefix's
 best segmentation; the next word starts from their common prefix.
 
-The model ranks merges, so the best segmentation of a word is the one in which
-every two neighbouring pieces stay apart when the model's merges are applied to
-them alone.  A prefix has exactly one such last piece.  The ids equal those of
-the SentencePiece library.
+If the model gives pieces scores, the best segmentation has the highest sum, and
+the sums of all prefixes are kept too.  If it ranks merges, it is the one in
+which every two neighbouring pieces stay apart when the merges are applied to
+them alone; a prefix has exactly one such last piece.  The ids equal those of the
+SentencePiece library.  Other kinds of model raise an error.
 
 Defined results: null and empty texts have no pieces; characters the model does
-not know become byte pieces; rows with equal ids are encoded each by itself.
+not know become byte pieces, or the unknown id if it has none; rows with equal ids are encoded each by itself.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from functools import lru_cache
@@ -26,18 +28,24 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from bidframe.llm.tokens import tokenizer_path
+from bidframe.llm.tokens import tokenizer_path, weight_of
 from bidframe.sources.tables import read_table
 
 SPACE = "▁"
-MEMORY_WORDS = 1_000_000
+MEMORY_BYTES = 1 << 27
+UNKNOWN_PENALTY = 10.0  # an unknown character scores that much less than the least piece
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
 class PieceCoder:
     def __init__(self, path: str):
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
+        kind = ModelProto.FromString(self.model.serialized_model_proto()).trainer_spec.model_type
+        if kind not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM):
+            raise ValueError("only models that rank merges or score pieces are supported")
+        self.scored = kind == TrainerSpec.UNIGRAM
         every = range(self.model.get_piece_size())
         self.text = [self.model.id_to_piece(i) for i in every]
         self.ids = {self.text[i]: i for i in every if not (self.model.is_control(i) or self.model.is_byte(i) or self.model.is_unknown(i))}
@@ -47,6 +55,8 @@ class PieceCoder:
         self.longest = max(map(len, self.ids))
         self.apart: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
+        self.used = 0
+        self.unknown = min(self.scores.values()) - UNKNOWN_PENALTY
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces gives just these two again."""
@@ -61,6 +71,7 @@ class PieceCoder:
 
     def _learn(self, words: set[str]) -> None:
         last: list[str] = [""]  # last[i]: the final piece of the first i characters
+        best: list[float] = [0.0]  # best[i]: the score of the best pieces for them, if pieces have scores
         before = ""
         for word in sorted(words):
             shared = 0
@@ -68,8 +79,13 @@ class PieceCoder:
                 if a != b:
                     break
                 shared += 1
-            del last[shared + 1 :]
+            del last[shared + 1 :], best[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
+                if self.scored:
+                    piece, score = self._best_last(word, end, best)
+                    last.append(piece)
+                    best.append(score)
+                    continue
                 choice = word[end - 1]
                 for start in range(max(0, end - self.longest), end):
                     piece = word[start:end]
@@ -90,11 +106,26 @@ class PieceCoder:
             found, end = [], len(word)
             while end:
                 piece = last[end]
-                found.append([self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()])
+                if piece in self.ids:
+                    found.append([self.ids[piece]])
+                elif self.byte_ids:
+                    found.append([self.byte_ids[b] for b in piece.encode()])
+                elif not found or found[-1] != [self.model.unk_id()]:  # neighbours count as one
+                    found.append([self.model.unk_id()])
                 end -= len(piece)
             self.known[word] = np.array([i for part in reversed(found) for i in part], "<u4").tobytes()
+            self.used += weight_of(word, self.known[word])
             before = word
 
+    def _best_last(self, word: str, end: int, best: list[float]) -> tuple[str, float]:
+        """The last of the best pieces for the first ``end`` characters, and the score of all; the longest among equals."""
+        choice, most = word[end - 1], best[end - 1] + self.unknown if word[end - 1] not in self.ids else -math.inf
+        for start in range(max(0, end - self.longest), end):
+            piece = word[start:end]
+            if piece in self.ids and (score := best[start] + self.scores[piece]) > most:
+                choice, most = piece, score
+        return choice, most
+
     def _whole(self, piece: str) -> bool:
         """Whether merging a piece's characters arrives at the piece itself."""
         key = (piece, "")
@@ -111,8 +142,8 @@ class PieceCoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids as little-endian unsigned 32-bit bytes."""
-        if len(self.known) > MEMORY_WORDS or len(self.apart) > 4 * MEMORY_WORDS:
-            self.known, self.apart = {}, {}
+        if self.used + 200 * len(self.apart) > MEMORY_BYTES:
+            self.known, self.apart, self.used = {}, {}, 0
         cuts = [_WORDS.findall(self.model.normalize(t)) if t else [] for t in texts]
         self._learn({w for cut in cuts for w in cut if w not in self.known})
         return [b"".join(map(self.known.__getitem__, cut)) for cut in cuts]

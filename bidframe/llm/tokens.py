@@ -14,13 +14,18 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-MEMORY_WORDS = 1_000_000
+MEMORY_BYTES = 1 << 27
 
 #: A space inside a longer run of white space, which the tokenizer may keep together.
 _JOINED = re.compile(r"\s (?:\s|\Z)")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
+def weight_of(word: str, ids: bytes) -> int:
+    """About the bytes that a remembered word takes."""
+    return 200 + 4 * len(word) + len(ids)
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """``name`` in ``folder``, which defaults to the folder named by ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -33,12 +38,14 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.used = 0
 
     def _learn(self, words: list[str]) -> None:
         for lo in range(0, len(words), 20_000):
             part = words[lo : lo + 20_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
                 self.known[word] = np.array(found.ids, "<u4").tobytes()
+                self.used += weight_of(word, self.known[word])
 
     @staticmethod
     def _cut(text: str) -> list[str]:
@@ -49,8 +56,8 @@ class WordEncoder:
         out: list[bytes] = []
         for lo in range(0, len(texts), 200):
             cuts = [self._cut(t or "") for t in texts[lo : lo + 200]]
-            if len(self.known) > MEMORY_WORDS:
-                self.known = {}
+            if self.used > MEMORY_BYTES:
+                self.known, self.used = {}, 0
             new = {w for cut in cuts for w in cut if w not in self.known}
             if new:
                 self._learn(list(new))

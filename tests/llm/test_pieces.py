@@ -2,7 +2,9 @@ import random
 import zlib
 
 import numpy as np
+import pytest
 import sentencepiece
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from bidframe.llm import pieces
 from bidframe.llm.tokens import tokenizer_path
@@ -26,3 +28,31 @@ def test_odd_tables(spark):
     rows = {(r["doc_id"], r["text_crc32"]) for r in pieces.encode_documents(docs).collect()}
     assert rows == {(1, 0), (1, zlib.crc32(b"a b")), (None, zlib.crc32("é".encode()))}
     assert pieces.encode_documents(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("kept_bytes", [False, True])
+def test_scored_pieces_equal_the_library(tmp_path, kept_bytes):
+    """A model with made-up scores: the best sum of scores decides."""
+    rng = random.Random(8)
+    words = sorted({"".join(rng.choice("▁abcd") if not k else rng.choice("abcd") for k in range(rng.randint(1, 5))) for _ in range(150)} | set("▁abc"))
+    model = ModelProto.FromString(sentencepiece.SentencePieceProcessor(model_file=tokenizer_path("piece_bpe_32k.model")).serialized_model_proto())
+    del model.pieces[:]
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback, model.trainer_spec.vocab_size = TrainerSpec.UNIGRAM, kept_bytes, 0
+    for piece, score, kind in [("<unk>", 0, 2), ("<s>", 0, 3), ("</s>", 0, 3), *[(f"<0x{b:02X}>", 0, 6) for b in range(256 * kept_bytes)],
+                               *[(w, -rng.randrange(1, 4000) / 256, 1) for w in words]]:
+        model.pieces.add(piece=piece, score=score, type=kind)
+    path = tmp_path / "scored.model"
+    path.write_bytes(model.SerializeToString())
+    plain, coder = sentencepiece.SentencePieceProcessor(model_file=str(path)), pieces.PieceCoder(str(path))
+    texts = ["", "xyz", "ab xx dcb é", *["".join(rng.choice("aabbccd x") for _ in range(30)) for _ in range(800)]]
+    assert [np.frombuffer(i, "<u4").tolist() for i in coder.encode(texts)] == plain.encode(texts)
+
+
+def test_memory_is_bounded_by_size(monkeypatch):
+    """Texts without spaces are one long word each."""
+    from bidframe.llm import tokens
+    monkeypatch.setattr(tokens, "MEMORY_BYTES", 1 << 20)
+    encoder = tokens.WordEncoder(tokenizer_path("byte_bpe_50k.json"))
+    for i in range(20):
+        encoder.encode([chr(0x4E00 + 200 * i + k) * 300 for k in range(200)])
+        assert sum(len(w) + len(v) for w, v in encoder.known.items()) < 3 << 20
