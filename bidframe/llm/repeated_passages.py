@@ -8,8 +8,9 @@ document with a smaller ``doc_id``.  Whole texts are compared, in these steps:
 2. Entries that no other document has are dropped.  Those whose surroundings
    are equal as a whole are copies: all but the first document's go at once.
 3. What is left, the first copy of every distinct stretch, may still share runs
-   with other stretches.  Their bytes are fetched and put in suffix order, block
-   by block, where suffixes that start with the same run stand together.
+   with other stretches.  Their bytes are fetched, ends that no run could share
+   are left out, and the rest is put in suffix order, block by block, where
+   suffixes that start with the same run stand together.
 4. A substring with very many distinct stretches, such as the start of a common
    footer, is dealt over several blocks.  Each names its distinct runs with their
    smallest document, and a run goes where another block has a smaller one.
@@ -37,7 +38,7 @@ from bidframe.sources.tables import read_table
 
 LENGTH, ANCHOR = 50, 16
 WIDTH = LENGTH - ANCHOR + 1
-SIDE = WIDTH // 2
+STEP = 3
 BLOCK_BYTES = 1 << 16
 PART_ENTRIES = 1 << 12
 
@@ -83,11 +84,12 @@ def _filed(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id is not null").select("doc_id", "text_key", "text").mapInArrow(file, "doc_id long, text_key long, one long, two long")
 
 
-def _may_share(stretches: list[bytes], anchors: list[int]) -> np.ndarray:
-    """Marks stretches that could share a run with another one of their anchor.
+def _may_share(stretches: list[bytes], anchors: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The first byte and the end of what each stretch could share with another one of its anchor; equal if nothing.
 
-    A run reaches at least ``SIDE`` bytes beyond the anchor on one side, so two
-    stretches without equal bytes there on either side share none.
+    Runs that are equal have the anchor at the same place.  For every ``STEP``
+    places it can have in a run, the bytes that all runs with these places cover
+    are compared: stretches that differ there share none of these runs.
     """
     sizes = np.array([len(s) for s in stretches])
     ends = np.cumsum(sizes)
@@ -95,13 +97,23 @@ def _may_share(stretches: list[bytes], anchors: list[int]) -> np.ndarray:
     at = np.arange(len(raw) - ANCHOR + 1)
     owner = np.repeat(np.arange(len(sizes)), sizes)[: len(at)]
     found = np.flatnonzero(((tb.span_hashes(raw, at, at + ANCHOR) >> np.uint64(24)) == names[owner]) & (at + ANCHOR <= ends[owner]))
-    owner, kept = owner[found], np.zeros(len(sizes), bool)
-    for a, b in ((found - SIDE, found + ANCHOR), (found, found + ANCHOR + SIDE)):
-        fits = (a >= ends[owner] - sizes[owner]) & (b <= ends[owner])
-        who = owner[fits]
-        _, group, count = np.unique(tb.span_hashes(raw, a[fits], b[fits]) ^ tb.mixed(names[who]), return_inverse=True, return_counts=True)
-        kept[who[count[group] > 1]] = True
-    return kept
+    owner = owner[found]
+    begins, stops = (ends - sizes)[owner], ends[owner]
+    spans = []
+    for least in range(0, WIDTH, STEP):
+        most = min(least + STEP, WIDTH) - 1
+        a, b = found - least, found - most + LENGTH
+        fits = np.flatnonzero((a >= begins) & (b <= stops))
+        spans.append((a[fits], b[fits], fits, np.full(len(fits), most - least), np.full(len(fits), least, np.uint64)))
+    a, b, fits, slack, least = (np.concatenate(c) for c in zip(*spans, strict=True))
+    keys = tb.span_hashes(raw, a, b) ^ tb.mixed(names[owner[fits]] + (least << np.uint64(40)))
+    _, group, count = np.unique(keys, return_inverse=True, return_counts=True)
+    again = count[group] > 1
+    a, b, who, slack = a[again], b[again], owner[fits[again]], slack[again]
+    first, end = sizes.copy(), np.zeros_like(sizes)
+    np.minimum.at(first, who, np.maximum(a - slack - (ends - sizes)[who], 0))
+    np.maximum.at(end, who, np.minimum(b + slack - (ends - sizes)[who], sizes[who]))
+    return np.minimum(first, end), end
 
 
 class _Runs(NamedTuple):
@@ -207,7 +219,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
         def found():
             parted = last[1] > 0
-            kept = block if parted else [r for r, k in zip(block, _may_share([r[5] for r in block], [r[0] for r in block]), strict=True) if k]
+            kept = block
+            if not parted:
+                shared = zip(*(c.tolist() for c in _may_share([r[5] for r in block], [r[0] for r in block])), strict=True)
+                kept = [(*r[:4], r[4] + a, r[5][a:b]) for r, (a, b) in zip(block, shared, strict=True) if b - a >= LENGTH]
             if not kept:
                 return
             runs = _sorted_runs([r[5] for r in kept], [r[2] for r in kept])

@@ -72,3 +72,19 @@ def test_common_footer_is_sorted_in_bounded_blocks(spark, monkeypatch):
 def test_real_corpus(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").where("doc_id < 400")
     assert found(docs) == brute([tuple(r) for r in docs.select("doc_id", "text").collect()])
+
+
+def test_only_what_could_be_shared_is_sorted():
+    rng = random.Random(3)  # stretches made up for the test: one anchor between different text
+    def text(n):
+        return bytes(rng.choice(b"abcdefgh") for _ in range(n))
+
+    anchor, near, far = text(16), text(24), text(10)
+    name = int(rp.tb.span_hashes(np.frombuffer(anchor, np.uint8), np.array([0]), np.array([16]))[0] >> np.uint64(24))
+    # 24 equal bytes after the anchor make 40, too few for a run; ten more before it make 50
+    stretches = [b"1" * 20 + anchor + near + b"1" * 9, b"2" * 20 + anchor + near + b"2" * 9,
+                 b"3" * 9 + far + anchor + near + b"3" * 9, b"4" * 9 + far + anchor + near + b"4" * 9]
+    first, end = rp._may_share(stretches, [name] * 4)
+    assert (end - first)[:2].tolist() == [0, 0]
+    for s, a, b in list(zip(stretches, first, end))[2:]:
+        assert far + anchor + near in s[a:b] and b - a < 50 + 2 * rp.STEP
