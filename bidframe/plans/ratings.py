@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidframe.models import factorization
 from bidframe.operators import metrics as M
 from bidframe.operators.ordering import with_row_index
 from bidframe.operators.ranking import best_unseen
@@ -63,11 +63,7 @@ def fit_als(train: DataFrame, rank: int = ALS_RANK, iters: int = ALS_ITERATIONS,
     """Explicit ALS; at least one factor block per core, more as ratings grow (one per ~200k)."""
     n = train.count()
     cores = train.sparkSession.sparkContext.defaultParallelism
-    blocks = int(min(max(cores, -(-n // RATINGS_PER_BLOCK)), 1000))
-    als = ALS(rank=rank, maxIter=iters, regParam=reg, userCol="user_id", itemCol="item_id", ratingCol="rating",
-              coldStartStrategy="drop", seed=seed, checkpointInterval=10, numUserBlocks=blocks,
-              numItemBlocks=blocks)
-    return als.fit(train)
+    return factorization.fit(train, rank, iters, reg, seed, max(cores, -(-n // RATINGS_PER_BLOCK)))
 
 
 def als_report(model, train: DataFrame, test: DataFrame) -> DataFrame:
@@ -85,7 +81,7 @@ def als_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     r, n = with_position(parse_ratings(spark, data_dir))
     train, test = split_by_position(r, n)
     model = fit_als(train.cache())
-    model.write().overwrite().save(f"{run_dir(spark, 'als_model')}/model")
+    model.save(f"{run_dir(spark, 'als_model')}/model")
     return als_report(model, train, test)
 
 
