@@ -14,6 +14,25 @@ ODD = ["", " ", "a", "a b", " a  b   c ", "a\n b", "a \nb", "a\n\n  b\t c \n", "
        "1 23  456", "!!!  ??", "\n\n\n", "tab\t\tx  ", "Σας ΟΔΟΣ", "é ́x"]
 
 
+# Places where texts are cut before they are encoded, and some that only look like them; made up for the test.
+BORDERS = ["a×. b÷! é? É.'s a.'s x,'ll", "a.  b \xa0c", "e.\u0301 e\n\u0301x", "\0", "a\0b", "İa ǅ. \x85b", "one.\nTwo,\n\n three"]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_cuts_leave_the_ids_as_they_are(name):
+    rng = random.Random(7)
+    texts = BORDERS + ["".join(rng.choice("a b\n\t '1.Éé×,$\xa0\u3000日s\0|<\x85") for _ in range(30)) for _ in range(5000)]
+    plain = Tokenizer.from_file(tokenizer_path(name))
+    for text, found in zip(texts, WordEncoder(tokenizer_path(name)).encode(texts), strict=True):
+        assert np.frombuffer(found, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_a_word_is_encoded_once_whatever_follows_it():
+    encoder = WordEncoder(tokenizer_path("byte_bpe_50k.json"))
+    encoder.encode(["a word. a word, a word! a word\na word"])
+    assert sorted(w for w in encoder.known if "word" in w) == [" word"]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_encoding_each_text_at_once(name, spark, sf001):
     texts = ODD + [r[0] for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text").limit(150).collect()]
