@@ -1,28 +1,25 @@
 """A request table keyed by auction id, merged batch by batch.
 
-The table is stored as Parquet partitioned by a hash bucket of the auction
-id.  Merging a batch rewrites only the buckets the batch touches:
-
-1. stage: read those buckets, union the batch, keep the row with the
-   smallest ``msg_id`` per auction id, write the result to a staging folder
-   for this batch id;
-2. publish: overwrite the same buckets of the table from the staging folder
-   (dynamic partition overwrite);
-3. commit the batch id.
+A batch is first reduced to one row per auction id and stored as a part of its
+own; then it is committed.  Parts are merged into one, again with one row per
+auction id, once the newer ones together are as large as the largest, and
+before the table is read.  So a row is rewritten only each time the table has
+about doubled, however many batches there are.
 
 Keeping the smallest ``msg_id`` is idempotent and order-free, so replaying a
-batch, or batches arriving in any order, leaves the same table.  A crash
-between steps is repaired on replay: a finished stage is published again.
+batch, or batches arriving in any order, leaves the same table.  A part or merge
+without its commit is written again.
 
-Several tasks write each bucket, one file each, so a bucket may outgrow a task.
+Parts are Parquet files in folders by a hash bucket of the auction id, with
+several files for each bucket, so a bucket may outgrow a task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bidframe.streaming.ledger import BatchLedger, run_available
@@ -43,50 +40,50 @@ class KeyedTable:
                  buckets: int = BUCKETS, files: int = FILES_PER_BUCKET, combine: Callable[[DataFrame], DataFrame] | None = None):
         """``combine`` reduces rows to one per key, whatever their order or number; by default it keeps the first by ``order``."""
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.table = f"{self.root}/table"
+        self.root = f"{root.rstrip('/')}/parts"
         self.key, self.buckets, self.files = key, buckets, files
         self.combine = combine or (lambda rows: keep_first(rows, key, order))
-        self.ledger = BatchLedger(spark, f"{self.root}/commits")
-        self.staged = BatchLedger(spark, f"{self.root}/stages")
+        self.ledger = BatchLedger(spark, f"{self.root}/batches")
+        self.merges = BatchLedger(spark, f"{self.root}/merges")
+
+    def _store(self, rows: DataFrame, path: str) -> int:
+        """Writes one row per key and returns their number; the shuffle that brings equal keys together also deals them to files."""
+        met = self.combine(rows.repartition(self.buckets * self.files, self.key))
+        stored = Observation()
+        (met.withColumn("bucket", F.pmod(F.hash(self.key), F.lit(self.buckets))).observe(stored, F.count(F.lit(1)).alias("rows"))
+         .write.mode("overwrite").partitionBy("bucket").parquet(path))
+        return stored.get["rows"]
+
+    def _parts(self) -> tuple[dict[str, int], list[int]]:
+        """The folders that make up the table with their numbers of rows, and the batches in them."""
+        last, merged = self.merges.latest()
+        batches = self.ledger.states()
+        parts = {} if last is None else {self.merges.output("rows", last): merged["rows"]}
+        parts |= {self.ledger.output("rows", k): s["rows"] for k, s in batches.items() if k not in merged.get("batches", [])}
+        return {path: n for path, n in parts.items() if n}, sorted(batches)
+
+    def _merge_parts(self, parts: dict[str, int], batches: list[int]) -> str:
+        last, _ = self.merges.latest()
+        number = 0 if last is None else last + 1
+        path = self.merges.output("rows", number)
+        rows = reduce(DataFrame.unionByName, [self.spark.read.parquet(p).drop("bucket") for p in parts])
+        self.merges.commit(number, {"rows": self._store(rows, path), "batches": batches})
+        return path
 
     def read(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.table)
-        except AnalysisException:
+        parts, batches = self._parts()
+        if not parts:
             return None
-
-    def _bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int"))
-
-    def _dealt(self, df: DataFrame) -> DataFrame:
-        return df.repartition("bucket", F.pmod(F.xxhash64(F.col(self.key), F.lit("file")), F.lit(self.files)))
+        return self.spark.read.parquet(self._merge_parts(parts, batches) if len(parts) > 1 else next(iter(parts)))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         if self.ledger.is_committed(batch_id):
             return
-        stage = self.staged.output("rows", batch_id)
-        if not self.staged.is_committed(batch_id):
-            incoming = self._bucket(self.combine(batch.where(F.col(self.key).isNotNull())))
-            incoming = incoming.persist()
-            touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-            if not touched:
-                incoming.unpersist()
-                self.ledger.commit(batch_id, {})
-                return
-            current = self.read()
-            if current is not None:
-                old = current.where(F.col("bucket").isin(touched)).select(*incoming.columns)
-                merged = self._bucket(self.combine(old.drop("bucket").unionByName(incoming.drop("bucket"))))
-            else:
-                merged = incoming
-            self._dealt(merged).write.mode("overwrite").partitionBy("bucket").parquet(stage)
-            incoming.unpersist()
-            self.staged.commit(batch_id, {"buckets": touched})
-        staged = self._dealt(self.spark.read.parquet(stage))
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket") \
-            .parquet(self.table)
-        self.ledger.commit(batch_id, {})
+        rows = self._store(batch.where(F.col(self.key).isNotNull()), self.ledger.output("rows", batch_id))
+        self.ledger.commit(batch_id, {"rows": rows})
+        parts, batches = self._parts()
+        if len(parts) > 1 and sum(parts.values()) >= 2 * max(parts.values()):
+            self._merge_parts(parts, batches)
 
     def run(self, stream: DataFrame) -> None:
         run_available(stream.writeStream.foreachBatch(self.merge), f"{self.root}/checkpoint")

@@ -200,6 +200,17 @@ def test_upsert_is_idempotent_and_order_free(spark, scratch_dir):
         assert got == expect
 
 
+def test_upsert_rewrites_a_row_only_when_the_table_has_doubled(spark, scratch_dir, monkeypatch):
+    written = []
+    store = KeyedTable._store
+    monkeypatch.setattr(KeyedTable, "_store", lambda *a: written.append(store(*a)) or written[-1])
+    table = KeyedTable(spark, f"{scratch_dir}/table", buckets=2, files=1)
+    for k in range(12):
+        table.merge(spark.createDataFrame([(100 * k + i, f"a{100 * k + i}") for i in range(10)], "msg_id long, auction_id string"), k)
+    assert table.read().count() == 120 and KeyedTable(spark, f"{scratch_dir}/table").read().count() == 120
+    assert sum(written) <= 4 * 120  # rewriting the whole table with every batch makes 780
+
+
 def test_streaming_queries_on_landed_tables(spark, sf001):
     counts = {r["topic"]: r["messages"] for r in streams.topic_message_counts(spark, sf001).collect()}
     assert counts == {"req": 5400, "resp": 1700, "win": 850}
