@@ -55,6 +55,14 @@ def test_sparse_pass_broadcast_and_tree_reduction_agree(spark, monkeypatch):
     assert direct[1][0] == pytest.approx(X.T @ (p - y) / 4)
 
 
+def test_long_partial_sums_reach_the_driver_once(spark):
+    rng = np.random.default_rng(6)
+    partials = [(rng.normal(size=2), rng.normal(size=2), rng.normal(size=(2, 7)), rng.normal(size=2)) for _ in range(5)]
+    added = gd._added_by_range(spark.sparkContext.parallelize(partials, 5), 3)
+    for k, found in enumerate(added):
+        assert found.shape == partials[0][k].shape and np.allclose(found, sum(p[k] for p in partials))
+
+
 def test_tobit_gradient_matches_finite_differences():
     rng = np.random.default_rng(4)
     z = rng.normal(size=50) * 3
