@@ -71,3 +71,8 @@ def test_only_decimal_text_is_a_number(spark):
     texts = ["1d", "2f", "Infinity", "NaN", "", None, "1e3", " -2.5 ", ".5", "7."]  # made up for the test
     rows = spark.createDataFrame([(t,) for t in texts], "t string")
     assert [r[0] for r in rows.select(number(rows.t)).collect()] == [None] * 6 + [1000.0, -2.5, 0.5, 7.0]
+
+
+def test_a_rating_line_is_split_once(spark, capsys):
+    lines.parse_ratings(spark.createDataFrame([(1, "1::2::3")], "event_seq long, line string")).explain()
+    assert capsys.readouterr().out.count("split(") == 1
