@@ -402,3 +402,18 @@ def test_rating_retraining_goes_on_after_a_failure(spark, scratch_dir, monkeypat
     fresh = streams.stream_als_retrain(spark, f"{scratch_dir}/./in").first()  # another name for the folder: another job
     assert len(fits) == 9 and resumed["history_rows"] == fresh["history_rows"] == 320
     assert resumed["rmse"] == pytest.approx(fresh["rmse"], rel=0.05)
+
+
+def test_more_rating_files_do_not_mean_more_trainings(spark, scratch_dir, monkeypatch):
+    rows = [(i, f"{i % 7}::{i % 5}::{1 + i % 3}") for i in range(90)]  # a made-up feed of nine files
+    spark.createDataFrame(rows, "event_seq long, line string").repartitionByRange(9, "event_seq").write.parquet(f"{scratch_dir}/in/rating_events.parquet")
+    monkeypatch.setattr(streams, "FILES_PER_TRIGGER", 1)
+    fit_als, sizes = ratings.fit_als, []
+
+    def fit(history):
+        sizes.append(history.count())
+        return fit_als(history, rank=2, iters=2)
+
+    monkeypatch.setattr(ratings, "fit_als", fit)
+    found = streams.stream_als_retrain(spark, f"{scratch_dir}/in").first()
+    assert len(sizes) == 3 and sizes[-1] == found["history_rows"] == 72
