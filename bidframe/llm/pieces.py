@@ -4,7 +4,9 @@ A normalised text falls into words, each marked by the space symbol before it,
 and no piece crosses from one word into the next.  The distinct words of a
 batch are sorted, which lays them out as a trie in depth-first order.  A forward
 pass keeps, for each prefix of the current word, the last piece of the prefix's
-best segmentation; the next word starts from their common prefix.
+best segmentation; the next word starts from their common prefix.  Which pieces a
+prefix ends with follows from its last character and the longest end of the
+prefix before it that some piece starts with.
 
 If the model gives pieces scores, the best segmentation has the highest sum, and
 the sums of all prefixes are kept too.  If it ranks merges, it is the one in
@@ -52,26 +54,73 @@ class PieceCoder:
         self.scores = {t: self.model.get_score(i) for t, i in self.ids.items()}
         self.bytes = {i: int(self.text[i][3:5], 16) for i in every if self.model.is_byte(i)}
         self.byte_ids = {b: i for i, b in self.bytes.items()}
-        self.longest = max(map(len, self.ids))
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.starts = {t[:k] for t in self.ids for k in range(len(t) + 1)}
+        self.coded = {t: np.array([i], "<u4").tobytes() for t, i in self.ids.items()}
+        self.shown = [chr(self.bytes[i]) if self.bytes.get(i, 128) < 128 else t for i, t in enumerate(self.text)]
+        self.partial = np.array([self.bytes.get(i, 0) >= 128 for i in every])  # bytes that are only part of a character
+        self._forget()
+        self.unknown = min(self.scores.values()) - UNKNOWN_PENALTY
+
+    def _forget(self) -> None:
         self.known: dict[str, bytes] = {}
+        self.ends: dict[str, tuple[str, tuple[str, ...]]] = {}
+        self.merges: dict[str, list[tuple[float, str, str]]] = {}
+        self.apart: dict[tuple[str, str], bool] = {}
         self.used = 0
-        self.unknown = min(self.scores.values()) - UNKNOWN_PENALTY
+
+    def _ending(self, text: str) -> tuple[str, tuple[str, ...]]:
+        """The longest end of ``text`` that a piece starts with, and all pieces at its end, the longest first."""
+        end = text
+        while end not in self.starts:
+            end = end[1:]
+        found = self.ends[text] = end, tuple(end[k:] for k in range(len(end)) if end[k:] in self.ids)
+        return found
+
+    def _merged(self, piece: str) -> list[tuple[float, str, str]]:
+        """Before each merge of the piece's characters and after the last: the next merge's rank, the first and the last part.
+
+        Empty if the merges don't arrive at the piece itself.
+        """
+        steps = self.merges.get(piece)
+        if steps is None:
+            steps, parts = [], list(piece)
+            while True:
+                ranked = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
+                rank, i = min(ranked, default=(math.inf, 0))
+                steps.append((rank, parts[0], parts[-1]))
+                if not ranked:
+                    break
+                parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            self.merges[piece] = steps = steps if len(parts) == 1 else []
+        return steps
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both pieces gives just these two again."""
-        parts = list(left + right)
-        while len(parts) > 1:
-            ranked = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
-            if not ranked:
-                break
-            i = min(ranked)[1]
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return parts == [left, right]
+        """Whether merging the characters of both pieces gives just these two again.
+
+        Each piece's own merges keep their order; the two are joined if a merge across comes before the next of both.
+        """
+        before, after = self._merged(left), self._merged(right)
+        if not before or not after:
+            return False
+        i = j = 0
+        while True:
+            (one, _, last), (two, first, _) = before[i], after[j]
+            score = self.scores.get(last + first)
+            across = math.inf if score is None else -score
+            if one <= across and one <= two:  # of equal ranks, the leftmost merge is first
+                if one == math.inf:
+                    return True
+                i += 1
+            elif across <= two:
+                return False
+            else:
+                j += 1
 
     def _learn(self, words: set[str]) -> None:
         last: list[str] = [""]  # last[i]: the final piece of the first i characters
         best: list[float] = [0.0]  # best[i]: the score of the best pieces for them, if pieces have scores
+        opened: list[str] = [""]  # opened[i]: their longest end that a piece starts with
+        ends, apart, coded = self.ends, self.apart, self.coded
         before = ""
         for word in sorted(words):
             shared = 0
@@ -79,77 +128,68 @@ class PieceCoder:
                 if a != b:
                     break
                 shared += 1
-            del last[shared + 1 :], best[shared + 1 :]
+            del last[shared + 1 :], best[shared + 1 :], opened[shared + 1 :]
+            state = opened[shared]
             for end in range(shared + 1, len(word) + 1):
+                choice = word[end - 1]
+                state += choice
+                state, pieces = ends.get(state) or self._ending(state)
+                opened.append(state)
                 if self.scored:
-                    piece, score = self._best_last(word, end, best)
-                    last.append(piece)
+                    choice, score = self._best_last(choice, pieces, best)
+                    last.append(choice)
                     best.append(score)
                     continue
-                choice = word[end - 1]
-                for start in range(max(0, end - self.longest), end):
-                    piece = word[start:end]
-                    if piece not in self.ids:
-                        continue
+                for piece in pieces:
+                    start = end - len(piece)
                     if start:
                         pair = (last[start], piece)
-                        fits = self.apart.get(pair)
+                        fits = apart.get(pair)
                         if fits is None:
-                            fits = self.apart[pair] = self._stay_apart(*pair)
-                        if not fits:
-                            continue
-                    elif len(piece) > 1 and not self._whole(piece):
-                        continue
-                    choice = piece
-                    break
+                            fits = apart[pair] = self._stay_apart(*pair)
+                    else:
+                        fits = self._merged(piece)
+                    if fits:
+                        choice = piece
+                        break
                 last.append(choice)
             found, end = [], len(word)
             while end:
                 piece = last[end]
-                if piece in self.ids:
-                    found.append([self.ids[piece]])
-                elif self.byte_ids:
-                    found.append([self.byte_ids[b] for b in piece.encode()])
-                elif not found or found[-1] != [self.model.unk_id()]:  # neighbours count as one
-                    found.append([self.model.unk_id()])
+                found.append(coded.get(piece) or self._unknown(piece, found))
                 end -= len(piece)
-            self.known[word] = np.array([i for part in reversed(found) for i in part], "<u4").tobytes()
-            self.used += weight_of(word, self.known[word])
+            found.reverse()
+            self.known[word] = ids = b"".join(found)
+            self.used += weight_of(word, ids)
             before = word
 
-    def _best_last(self, word: str, end: int, best: list[float]) -> tuple[str, float]:
-        """The last of the best pieces for the first ``end`` characters, and the score of all; the longest among equals."""
-        choice, most = word[end - 1], best[end - 1] + self.unknown if word[end - 1] not in self.ids else -math.inf
-        for start in range(max(0, end - self.longest), end):
-            piece = word[start:end]
-            if piece in self.ids and (score := best[start] + self.scores[piece]) > most:
+    def _unknown(self, character: str, after: list[bytes]) -> bytes:
+        """The ids of a character that no piece has; ``after`` holds those of what follows it, the nearest last."""
+        if self.byte_ids:
+            return np.array([self.byte_ids[b] for b in character.encode()], "<u4").tobytes()
+        unknown = np.array([self.model.unk_id()], "<u4").tobytes()
+        return b"" if after and after[-1] in (b"", unknown) else unknown  # neighbours count as one
+
+    def _best_last(self, character: str, pieces: tuple[str, ...], best: list[float]) -> tuple[str, float]:
+        """The last of the best pieces up to a character, and the score of all; the longest among equals."""
+        choice, most = character, best[-1] + self.unknown if character not in self.ids else -math.inf
+        for piece in pieces:
+            if (score := best[-len(piece)] + self.scores[piece]) > most:
                 choice, most = piece, score
         return choice, most
 
-    def _whole(self, piece: str) -> bool:
-        """Whether merging a piece's characters arrives at the piece itself."""
-        key = (piece, "")
-        if key not in self.apart:
-            parts = list(piece)
-            while len(parts) > 1:
-                ranked = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
-                if not ranked:
-                    break
-                i = min(ranked)[1]
-                parts[i : i + 2] = [parts[i] + parts[i + 1]]
-            self.apart[key] = len(parts) == 1
-        return self.apart[key]
-
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids as little-endian unsigned 32-bit bytes."""
-        if self.used + 200 * len(self.apart) > MEMORY_BYTES:
-            self.known, self.apart, self.used = {}, {}, 0
+        if self.used + 200 * (len(self.apart) + len(self.ends)) + 1000 * len(self.merges) > MEMORY_BYTES:
+            self._forget()
         cuts = [_WORDS.findall(self.model.normalize(t)) if t else [] for t in texts]
         self._learn({w for cut in cuts for w in cut if w not in self.known})
         return [b"".join(map(self.known.__getitem__, cut)) for cut in cuts]
 
     def decode(self, ids: np.ndarray) -> str:
         """The normalised text, without the space the model puts in front."""
+        if not self.partial[ids].any():
+            return "".join(map(self.shown.__getitem__, ids.tolist())).replace(SPACE, " ").removeprefix(" ")
         out, raw = [], bytearray()
         for i in ids.tolist():
             if i in self.bytes:

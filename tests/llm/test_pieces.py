@@ -23,6 +23,25 @@ def test_ids_equal_the_library_and_decode_back(spark, sf001):
         assert coder.decode(ids) == plain.decode(ids.tolist())
 
 
+def test_new_words_take_few_lookups():
+    """Only pieces that a prefix can end with are tried, not every end of it."""
+    coder = pieces.PieceCoder(tokenizer_path("piece_bpe_32k.model"))
+
+    class Counted(dict):
+        asked = 0
+
+        def __contains__(self, key):
+            Counted.asked += 1
+            return super().__contains__(key)
+
+    rng = random.Random(5)  # words made up for the test
+    texts = [" ".join("".join(rng.choice("aeinrst") for _ in range(12)) for _ in range(2000)) for _ in range(2)]
+    coder.encode(texts[:1])
+    coder.ids = Counted(coder.ids)
+    coder.encode(texts[1:])
+    assert Counted.asked < 12 * 2000
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(1, None), (1, "a b"), (None, "é")], "doc_id long, text string")
     rows = {(r["doc_id"], r["text_crc32"]) for r in pieces.encode_documents(docs).collect()}
