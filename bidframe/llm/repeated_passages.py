@@ -27,6 +27,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ from bidframe.sources.tables import read_table
 
 LENGTH, ANCHOR = 50, 16
 WIDTH = LENGTH - ANCHOR + 1
-STEP = 3
+STEP = 2
 BLOCK_BYTES = 1 << 16
 PART_ENTRIES = 1 << 12
 
@@ -207,12 +208,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def fetch(batches):
         for b in batches:
-            rows = []
-            for doc, key, text, asked in zip(*(c.to_pylist() for c in b.columns), strict=True):
-                raw = text.encode()
-                rows += [(e["anchor"], e["part"], doc, key, e["start"], raw[e["start"] : e["start"] + e["runs"] + LENGTH - 1]) for e in asked]
-            if rows:
-                yield batch(rows, fetched)
+            anchor, part, start, runs = b.column(3).flatten().flatten()
+            row = np.repeat(np.arange(b.num_rows), pc.list_value_length(b.column(3)).to_numpy())
+            raw, ends = b.column(2).cast(pa.large_binary()).to_pylist(), start.to_numpy() + runs.to_numpy() + LENGTH - 1
+            stretches = [raw[k][i:j] for k, i, j in zip(row.tolist(), start.to_pylist(), ends.tolist(), strict=True)]
+            doc, key = (c.take(pa.array(row)) for c in b.columns[:2])
+            yield pa.RecordBatch.from_arrays([anchor, part, doc, key, start, pa.array(stretches, pa.binary())], schema=fetched)
 
     def sort(batches):
         block, last, size = [], None, 0
@@ -269,15 +270,17 @@ def without_repeats(docs: DataFrame, keep: list[str], as_text: bool = False) ->
 
     def remove(batches):
         for b in batches:
-            out = []
-            for text, spans in zip(b.column(1).to_pylist(), b.column(2).to_pylist(), strict=True):
-                raw, parts, done, removed, count = text.encode(), [], 0, 0, 0
-                for span in spans or []:
-                    if span["start"] > done or not count:
-                        parts.append(raw[done : span["start"]])
-                        count, done = count + 1, span["start"]
-                    removed += max(0, span["end"] - done)
-                    done = max(done, span["end"])
+            out, at = [], 0
+            starts, ends = (c.to_pylist() for c in b.column(2).flatten().flatten())
+            for raw, n in zip(b.column(1).cast(pa.large_binary()).to_pylist(), pc.list_value_length(b.column(2)).to_pylist(), strict=True):
+                parts, done, removed, count = [], 0, 0, 0
+                for start, end in zip(starts[at : at + (n or 0)], ends[at : at + (n or 0)], strict=True):
+                    if start > done or not count:
+                        parts.append(raw[done:start])
+                        count, done = count + 1, start
+                    if end > done:
+                        removed, done = removed + end - done, end
+                at += n or 0
                 kept = b"".join([*parts, raw[done:]])
                 out.append((kept.decode(errors="ignore") if as_text else kept, len(raw), removed, count))
             if out:

@@ -10,66 +10,71 @@ places the suffixes whose next smaller suffix it is at the front of their group.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 
 
+def _by_times(pointed: list[int]) -> list[list[int]]:
+    """The distinct suffixes in lists, those pointed at most often first."""
+    if len(set(pointed)) == len(pointed):
+        return [pointed]
+    by_times = defaultdict(list)
+    for p, k in Counter(pointed).items():
+        by_times[k].append(p)
+    return [by_times[k] for k in sorted(by_times, reverse=True)]
+
+
 def suffix_order(text: np.ndarray) -> np.ndarray:
     """Start positions of all suffixes in ascending order; the last symbol must be the smallest and occur once."""
     n = len(text)
     order = np.argsort(text, kind="stable")
     ranked = text[order]
     begins = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
-    sizes = np.diff(np.append(begins, n))
+    stops = np.append(begins[1:], n)
     group_of = np.empty(n, np.int64)
-    group_of[order] = np.repeat(begins, sizes)
-    group, at = group_of.tolist(), order.tolist()
-    place = np.empty(n, np.int64)
-    place[order] = np.arange(n)
-    place, size = place.tolist(), dict(zip(begins.tolist(), sizes.tolist()))
+    group_of[order] = np.repeat(begins, stops - begins)
+    group = [*group_of.tolist(), -1]  # the group of each suffix, named by its first place; position -1 is smaller than all
+    members = {a: set(order[a:b].tolist()) for a, b in zip(begins.tolist(), stops.tolist(), strict=True)}
+    ending = dict(zip((stops - 1).tolist(), begins.tolist(), strict=True))  # a group's last place and its first
     smaller = [-1] * n
 
     end = n - 1
     while end >= 0:
-        start = group[at[end]]
+        start = ending[end]
         pointed = []
-        for i in sorted(at[start : end + 1]) if end > start else (at[end],):
+        for i in sorted(members.pop(start)):
             p = i - 1
-            while p >= 0 and group[p] >= start:
+            while group[p] >= start:
                 p = smaller[p]
             smaller[i] = p
             if p >= 0:
                 pointed.append(p)
         end = start - 1
-        times = Counter(pointed)
-        by_times: dict[int, list[int]] = {}
-        for p, k in times.items():
-            by_times.setdefault(k, []).append(p)
-        for k in sorted(by_times, reverse=True):
-            moved = by_times[k]
-            fronts: dict[int, int] = {}
-            for p in moved:  # to the tail of its old group
-                old = group[p]
-                front = fronts.get(old, old + size[old]) - 1
-                fronts[old] = front
-                other, here = at[front], place[p]
-                at[front], at[here] = p, other
-                place[p], place[other] = front, here
-            for old, front in fronts.items():
-                if front > old:
-                    size[front], size[old] = old + size[old] - front, front - old
+        for moved in _by_times(pointed):
+            leaving = defaultdict(list)
             for p in moved:
-                group[p] = fronts[group[p]]
+                leaving[group[p]].append(p)
+            for old, found in leaving.items():  # to the tail of their old group
+                rest = members[old]
+                if len(found) == len(rest):
+                    continue
+                last = old + len(rest) - 1
+                rest.difference_update(found)
+                front = old + len(rest)
+                members[front] = set(found)
+                ending[last], ending[front - 1] = front, old
+                for p in found:
+                    group[p] = front
 
-    free: dict[int, int] = {}
-    result, placed = [0] * n, [False] * n
+    free = list(range(n))  # the next free place of each group
+    result, placed = [0] * n, [False] * n + [True]
     result[0], placed[n - 1] = n - 1, True
     for i in range(n):
         j = result[i] - 1
-        while j >= 0 and not placed[j]:
+        while not placed[j]:
             g = group[j]
-            spot = free.get(g, g)
+            spot = free[g]
             result[spot], placed[j], free[g] = j, True, spot + 1
             j = smaller[j]
     return np.array(result)

@@ -4,6 +4,7 @@ import random
 import numpy as np
 
 from bidframe.llm import repeated_passages as rp
+from bidframe.llm import textbytes
 from bidframe.llm.suffix_order import suffix_order
 
 
@@ -30,6 +31,17 @@ def found(docs):
     return sorted((r[0] if r[0] is not None else -1, r["n_bytes"], r["n_removed"], r["n_spans"], hashlib.sha256(r["kept"]).hexdigest()) for r in rows)
 
 
+def test_little_beside_a_shared_passage_is_sorted():
+    """At most one byte is kept on each side of what two stretches share."""
+    rng = np.random.default_rng(4)  # bytes made up for the test
+    for at in range(20, 26):
+        shared, *ends = (rng.integers(97, 123, n, dtype=np.uint8).tobytes() for n in (60, 9, 9, 9, 9))
+        stretches = [ends[0] + shared + ends[1], ends[2] + shared + ends[3]]
+        anchor = textbytes.span_hashes(np.frombuffer(shared, np.uint8), np.array([at]), np.array([at + rp.ANCHOR])) >> np.uint64(24)
+        first, end = rp._may_share(stretches, [int(anchor[0])] * 2)
+        assert (first >= 8).all() and (first <= 9).all() and (end >= 69).all() and (end <= 70).all()
+
+
 def test_suffix_order():
     rng = random.Random(1)
     for _ in range(500):
